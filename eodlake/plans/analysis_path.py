@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from eodlake.operators import calendar as calendar_ops
 from eodlake.operators.dense import dense_series, price_cells
 from eodlake.operators.reshape import pivot_wide
-from eodlake.plans.database_path import WINDOW_END, WINDOW_START, annualized_table
+from eodlake.plans.database_path import WINDOW_END, WINDOW_START, annualized_sql, annualized_table
+from eodlake.plans.sql_fragments import DENSE_PATH_CTE, dense_path_cte
 from eodlake.sources import snapshots
 from eodlake.sources.csv_files import write_csv
 from eodlake.sources.tables import MarketTables, index_prices, quote_prices
@@ -208,8 +209,6 @@ def holdout_split(spark: SparkSession, base: str, h: int = 253) -> DataFrame:
 
 # -- reference SQL (DuckDB) for tests ---------------------------------------
 
-from eodlake.plans.database_path import annualized_sql
-from eodlake.plans.sql_fragments import DENSE_PATH_CTE, dense_path_cte
 
 DENSE_SYMBOL_COMPLETENESS_SQL = (
     "WITH" + DENSE_PATH_CTE + " SELECT symbol, n_rows, pct_complete, pct_complete >= 0.99 AS passes FROM dcompl"
