@@ -124,3 +124,23 @@ def write_snapshot(
 def read_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     v = latest_version(spark, root, name)
     return None if v is None else spark.read.parquet(version_path(spark, root, name, v))
+
+
+def read_versions(spark: SparkSession, root: str, name: str, below: int | None = None) -> DataFrame | None:
+    """All complete versions of an append-only snapshot (one part per version).
+
+    ``below`` keeps only versions with a smaller number, so a step that is
+    retried sees exactly what it saw the first time.
+    """
+    found = _complete_versions(spark, root, name)
+    paths = [p for v, p in sorted(found.items()) if below is None or v < below]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def latest_version_below(spark: SparkSession, root: str, name: str, below: int) -> int | None:
+    v = [x for x in list_versions(spark, root, name) if x < below]
+    return v[-1] if v else None
+
+
+def read_version(spark: SparkSession, root: str, name: str, version: int) -> DataFrame:
+    return spark.read.parquet(version_path(spark, root, name, version))
