@@ -44,6 +44,13 @@ class DatabasePath:
         self.tables = MarketTables(spark, base)
         self.start, self.end = start, end
         self.cal = calendar_ops.trading_calendar(self.tables.holidays(), cal_lo, cal_hi)
+        self._root = None
+
+    @property
+    def root(self) -> str:
+        if self._root is None:
+            self._root = snapshots.run_folder(self.spark, "database_path")
+        return self._root
 
     @cached_property
     def n_days(self) -> int:
@@ -68,6 +75,11 @@ class DatabasePath:
     def incomplete(self) -> DataFrame:
         return ops.incomplete_exclusions(self.completeness())
 
+    @cached_property
+    def stored_incomplete(self) -> DataFrame:
+        """The incomplete tickers written once; they feed several frames."""
+        return snapshots.write_snapshot(self.incomplete(), self.root, "incomplete")
+
     def clean_with(self, excluded: DataFrame) -> DataFrame:
         return ops.without_symbols(self.prices(), excluded)
 
@@ -78,10 +90,10 @@ class DatabasePath:
         return ops.daily_returns(self.pairs_with(excluded))
 
     def outliers(self) -> DataFrame:
-        return ops.outlier_exclusions(self.returns_with(self.incomplete()))
+        return ops.outlier_exclusions(self.returns_with(self.stored_incomplete))
 
     def exclusions(self) -> DataFrame:
-        return ops.combine_exclusions(self.incomplete(), self.outliers())
+        return ops.combine_exclusions(self.stored_incomplete, self.outliers())
 
     @cached_property
     def stored_exclusions(self) -> DataFrame:
@@ -90,8 +102,7 @@ class DatabasePath:
         Every later frame reads this small table instead of repeating the
         returns computation that the outlier screen needs.
         """
-        root = snapshots.run_folder(self.spark, "exclusions")
-        return snapshots.write_snapshot(self.exclusions(), root, "exclusions")
+        return snapshots.write_snapshot(self.exclusions(), self.root, "exclusions")
 
     def clean(self) -> DataFrame:
         return self.clean_with(self.stored_exclusions)
@@ -163,7 +174,7 @@ def sql_daily_returns(spark: SparkSession, base: str) -> DataFrame:
 def return_summary(spark: SparkSession, base: str) -> DataFrame:
     """Overall minimum, mean and maximum return before the outlier screen."""
     p = DatabasePath(spark, base)
-    r = p.returns_with(p.incomplete()).where(F.col("ret").isNotNull())
+    r = p.returns_with(p.stored_incomplete).where(F.col("ret").isNotNull())
     return r.agg(
         F.min("ret").alias("min_ret"),
         F.avg("ret").alias("avg_ret"),
@@ -182,7 +193,7 @@ def top_returns(spark: SparkSession, base: str, k: int | None = None) -> DataFra
     the offsets.  The sorted rows are written once so that the ids stay fixed.
     """
     p = DatabasePath(spark, base)
-    r = p.returns_with(p.incomplete()).where(F.col("ret").isNotNull())
+    r = p.returns_with(p.stored_incomplete).where(F.col("ret").isNotNull())
     order = [F.col("ret").desc(), F.col("symbol").asc(), F.col("date").asc()]
     if k is not None:
         top = r.orderBy(*order).limit(int(k))
@@ -323,7 +334,7 @@ def sql_return_exports(spark: SparkSession, base: str, root: str | None = None)
     p = DatabasePath(spark, base)
     root = root or snapshots.run_folder(spark, "sql_return_exports")
     first = snapshots.write_snapshot(
-        p.incomplete().select(F.col("ticker").alias("symbol"), "reason"), root, "exclusions"
+        p.stored_incomplete.select(F.col("ticker").alias("symbol"), "reason"), root, "exclusions"
     )
     prices = snapshots.write_snapshot(p.clean_with(first), root, "clean_prices")
     returns = snapshots.write_snapshot(
