@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eodlake.functions.columns import safe_ratio_minus_one
+from eodlake.operators.joins import join_key_list
 from eodlake.sources.tables import index_prices, quote_prices
 
 INCOMPLETE_REASON = "More than 1% missing"
@@ -56,34 +57,13 @@ def incomplete_exclusions(completeness: DataFrame) -> DataFrame:
     )
 
 
-# Largest symbol list joined by broadcast; longer lists take the salted join.
-MAX_BROADCAST_SYMBOLS = 1_000_000
-SALT_BUCKETS = 64
-
-
-def join_symbol_list(df: DataFrame, symbols: DataFrame, how: str, max_broadcast: int = MAX_BROADCAST_SYMBOLS) -> DataFrame:
-    """Semi or anti join of ``df`` with a list of symbols (first column, exact text).
-
-    The list is counted first (it should be a stored table, so counting is
-    cheap).  Up to ``max_broadcast`` symbols it is broadcast, so the big side
-    is never shuffled; beyond that both sides shuffle on ``(symbol, salt)``,
-    the big side salted by date and the list repeated once per salt, so a
-    symbol holding many rows is spread over ``SALT_BUCKETS`` tasks.
-    """
-    keys = symbols.select(F.col(symbols.columns[0]).alias("symbol")).where(F.col("symbol").isNotNull()).distinct()
-    if keys.count() <= max_broadcast:
-        return df.join(F.broadcast(keys), "symbol", how)
-    salt = F.pmod(F.hash("date"), F.lit(SALT_BUCKETS))
-    salted = keys.select("symbol", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).alias("_salt"))
-    return df.withColumn("_salt", salt).join(salted, ["symbol", "_salt"], how).drop("_salt")
-
-
 def without_symbols(df: DataFrame, excluded: DataFrame) -> DataFrame:
     """Rows of ``df`` whose symbol is not in ``excluded`` (exact text).
 
     ``excluded`` holds the symbols in its first column (``symbol`` or ``ticker``).
     """
-    return join_symbol_list(df, excluded, "left_anti")
+    keys = excluded.select(F.col(excluded.columns[0]).alias("symbol"))
+    return join_key_list(df, keys, ["symbol"], "left_anti")
 
 
 def previous_price_pairs(clean: DataFrame, cal: DataFrame) -> DataFrame:

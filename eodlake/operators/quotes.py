@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eodlake.operators.joins import join_key_list
 from eodlake.sources.quote_lines import FIELDS
 
 QUOTE_COLUMNS = FIELDS + ["received_at"]
@@ -55,10 +56,9 @@ def merge_winners(current: DataFrame, incoming: DataFrame) -> DataFrame:
 def apply_winners(quotes: DataFrame, winners: DataFrame) -> DataFrame:
     """The quote table with every row of a winning key replaced by the winner.
 
-    Rows of other keys, repeats included, stay as they are.  The anti join is
-    planned by adaptive execution: the winners are broadcast when their
-    measured size allows, otherwise both sides shuffle on the key.
+    Rows of other keys, repeats included, stay as they are.  ``winners``
+    should be a stored table: its keys are counted and broadcast when few,
+    otherwise both sides shuffle on ``(ticker, date)``.
     """
-    keys = winners.select("ticker", "date")
-    kept = quotes.join(keys, ["ticker", "date"], "left_anti").select(*QUOTE_COLUMNS)
+    kept = join_key_list(quotes, winners, ["ticker", "date"], "left_anti").select(*QUOTE_COLUMNS)
     return kept.unionByName(winners.select(*QUOTE_COLUMNS))

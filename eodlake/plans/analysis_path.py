@@ -149,16 +149,22 @@ def max_return_per_symbol(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dense_return_matrix(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """The analysis path's return matrix; also written wide as CSV."""
-    r = AnalysisPath(spark, base).returns()
-    write_csv(pivot_wide(r, "ret"), out or snapshots.run_folder(spark, "return_matrix_csv"))
+    """The analysis path's return matrix; also written wide as CSV.
+
+    The long matrix is stored once; the wide CSV and the result read it.
+    """
+    run = snapshots.run_folder(spark, "return_matrix")
+    r = snapshots.write_snapshot(AnalysisPath(spark, base).returns(), run, "returns")
+    write_csv(pivot_wide(r, "ret"), out or f"{run}/csv")
     return r
 
 
 def export_return_matrix_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The analysis path's returns as a wide CSV: the date, then one column per symbol."""
-    wide = pivot_wide(AnalysisPath(spark, base).returns(), "ret")
-    write_csv(wide, out or snapshots.run_folder(spark, "return_matrix_csv"))
+    run = snapshots.run_folder(spark, "return_matrix_csv")
+    r = snapshots.write_snapshot(AnalysisPath(spark, base).returns(), run, "returns")
+    wide = pivot_wide(r, "ret")
+    write_csv(wide, out or f"{run}/csv")
     return wide
 
 

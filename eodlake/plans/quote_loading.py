@@ -32,7 +32,7 @@ def load_quote_files(spark: SparkSession, base: str, root: str | None = None) ->
     root = root or snapshots.run_folder(spark, "quote_load")
     lines = classify_lines(t.quote_lines())
     snapshots.write_snapshot(quarantined(lines), root, "quarantine")
-    winners = latest_per_key(valid_quotes(lines))
+    winners = snapshots.write_snapshot(latest_per_key(valid_quotes(lines)), root, "winners")
     return snapshots.write_snapshot(apply_winners(t.quotes(), winners), root, "eod_quotes")
 
 

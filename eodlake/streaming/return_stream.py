@@ -62,6 +62,17 @@ class DailyReturnStream:
             new = rows
             out = _pairs(new, new, self.cal)
         else:
+            # Only earlier rows on the batch's dates, on their previous trading
+            # days, or on the days after them can meet the batch; the date
+            # lists are bounded by the calendar, so they are broadcast.
+            dates = rows.select("date").distinct()
+            links = self.cal.select("date", "prev_trading_day")
+            prev_days = links.join(F.broadcast(dates), "date").select(F.col("prev_trading_day").alias("date"))
+            next_days = links.join(
+                F.broadcast(dates.select(F.col("date").alias("prev_trading_day"))), "prev_trading_day"
+            ).select("date")
+            near = dates.unionByName(prev_days).unionByName(next_days).distinct()
+            seen = seen.join(F.broadcast(near), "date", "left_semi")
             same = (
                 (rows["ticker"] == seen["ticker"])
                 & (rows["date"] == seen["date"])

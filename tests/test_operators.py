@@ -211,3 +211,18 @@ def test_approx_quartiles_rank_error(spark):
     for p, v in ((0.25, q["q1"]), (0.5, q["median"]), (0.75, q["q3"])):
         pos = s.index(v) + 1
         assert abs(pos - math.ceil(p * n)) <= math.ceil(0.01 * n)
+
+
+def test_key_list_join_salted_path_matches_broadcast(spark):
+    from eodlake.operators.joins import join_key_list
+
+    rows = spark.createDataFrame(
+        [("A", D(2020, 1, d), float(d)) for d in range(1, 29)] + [("B", D(2020, 1, 1), 1.0), (None, D(2020, 1, 2), 2.0)],
+        "symbol string, date date, adj_close double",
+    )
+    keys = spark.createDataFrame([("A",), (None,)], "symbol string")
+    for how in ("left_anti", "left_semi"):
+        small = sorted(map(tuple, join_key_list(rows, keys, ["symbol"], how).collect()), key=str)
+        salted = sorted(map(tuple, join_key_list(rows, keys, ["symbol"], how, max_broadcast=0).collect()), key=str)
+        assert small == salted
+    assert {r["symbol"] for r in join_key_list(rows, keys, ["symbol"], "left_anti", max_broadcast=0).collect()} == {"B", None}
