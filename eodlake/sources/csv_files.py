@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -18,7 +19,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV with a header, typed by ``schema`` or by inference.
 
     With a schema the read fails on malformed rows instead of guessing, and
@@ -30,3 +31,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     else:
         df = r.option("inferSchema", True).csv(path)
     return df.dropna(how="all")
+
+
+def load_typed_csv(
+    spark: SparkSession, path: str, schema: StructType | str, fill: dict[str, object] | None = None
+) -> DataFrame:
+    """Load a CSV into a declared schema, adding columns the file lacks.
+
+    ``fill`` gives a constant for each column of ``schema`` that the file does
+    not carry (for example the symbol of a single-index download), typed as the
+    schema says.
+    """
+    target = spark.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+    fill = fill or {}
+    present = StructType([f for f in target.fields if f.name not in fill])
+    df = read_csv(spark, path, present)
+    return df.select(
+        *[
+            (F.lit(fill[f.name]).cast(f.dataType) if f.name in fill else F.col(f.name)).alias(f.name)
+            for f in target.fields
+        ]
+    )

@@ -64,3 +64,9 @@ class MarketTables:
 
     def members(self) -> DataFrame:
         return read_table(self.spark, self.base, MEMBERS)
+
+
+def register_views(spark: SparkSession, base: str, names: tuple[str, ...] = (QUOTES, INDICES, HOLIDAYS, QUOTE_LINES, SPECS, MEMBERS)) -> None:
+    """Register each table of a folder as a temporary view named after it, for SQL."""
+    for name in names:
+        read_table(spark, base, name).createOrReplaceTempView(name)
