@@ -213,7 +213,7 @@ def holdout_split(spark: SparkSession, base: str, h: int = 253) -> DataFrame:
     return g.select("symbol", "date", "ret", F.when(F.col("idx") > cut, "test").otherwise("train").alias("split"))
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------
+# -- the same results restated in DuckDB SQL, for tests -------------------
 
 
 DENSE_SYMBOL_COMPLETENESS_SQL = (

@@ -65,7 +65,7 @@ def relative_performance(spark: SparkSession, base: str, benchmark: str = DEFAUL
     return series.relative_performance(_matrix(spark, base), benchmark)
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------
+# -- the same results restated in DuckDB SQL, for tests -------------------
 # DuckDB has no Student's t quantile or incomplete beta, so the confidence
 # limits of return_stats and the p-value of capm are left out here and tested
 # on their own.

@@ -110,7 +110,7 @@ def symbol_coverage(spark: SparkSession, base: str, lo=WINDOW_START, hi=WINDOW_E
     )
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------
+# -- the same results restated in DuckDB SQL, for tests -------------------
 
 _BOTH = """both_t AS (
   SELECT 'eod_quotes' AS table_name, ticker AS symbol, date, adj_close FROM eod_quotes

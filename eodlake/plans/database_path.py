@@ -367,7 +367,7 @@ def wide_price_crosstab(spark: SparkSession, base: str) -> DataFrame:
     return pivot_wide(DatabasePath(spark, base).clean(), "adj_close")
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------
+# -- the same results restated in DuckDB SQL, for tests -------------------
 
 
 TRADING_CALENDAR_SQL = (

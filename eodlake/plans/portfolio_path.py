@@ -265,7 +265,7 @@ def efficient_frontier(spark: SparkSession, base: str, k: int = 21) -> DataFrame
     return traced.unionByName(without)
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------
+# -- the same results restated in DuckDB SQL, for tests -------------------
 
 VALIDATE_PORTFOLIO_SPECS_SQL = """
 WITH days AS (

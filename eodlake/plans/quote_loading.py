@@ -36,7 +36,7 @@ def load_quote_files(spark: SparkSession, base: str, root: str | None = None) ->
     return snapshots.write_snapshot(apply_winners(t.quotes(), winners), root, "eod_quotes")
 
 
-# -- reference SQL (DuckDB) for tests ---------------------------------------
+# -- the same results restated in DuckDB SQL, for tests -------------------
 
 _CLASSIFIED = r"""
 t AS (

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL used to test the jobs.
+"""Shared pieces of the DuckDB restatements used to test the jobs.
 
-The reference SQL restates each job the direct way (correlated lookups,
+The DuckDB SQL restates each job the direct way (correlated lookups,
 self-joins, window fills over a materialized grid), so that a test comparing
 it with the Spark job checks the rewrites the jobs use.  Tables are read as
 views named after the tables.
