@@ -82,7 +82,7 @@ class PortfolioPath:
             .distinct()
         )
         bounds = info.select(*ops.WINDOW, "lo_date", "lo_idx", "hi_idx", "n_days", "ret_from").distinct()
-        window_symbols = needed.join(bounds, ops.WINDOW)
+        window_symbols = snapshots.write_snapshot(needed.join(bounds, ops.WINDOW), self.root, "window_symbols")
         r = bounds.agg(F.min("lo_date").alias("lo"), F.max("end_date").alias("hi")).first()
         lo = r["lo"] or dt.date.fromisoformat(calendar_ops.DEFAULT_LO)
         hi = r["hi"] or lo
