@@ -89,26 +89,40 @@ class DatabasePath:
     def returns_with(self, excluded: DataFrame) -> DataFrame:
         return ops.daily_returns(self.pairs_with(excluded))
 
+    @cached_property
+    def first_clean(self) -> DataFrame:
+        """Clean prices without the incomplete tickers, stored once."""
+        return snapshots.write_snapshot(self.clean_with(self.stored_incomplete), self.root, "clean_prices")
+
+    @cached_property
+    def first_returns(self) -> DataFrame:
+        """Returns of the first clean prices, stored once; the outlier screen reads them."""
+        r = ops.daily_returns(ops.previous_price_pairs(self.first_clean, self.cal))
+        return snapshots.write_snapshot(r, self.root, "daily_returns")
+
     def outliers(self) -> DataFrame:
-        return ops.outlier_exclusions(self.returns_with(self.stored_incomplete))
+        return ops.outlier_exclusions(self.first_returns)
 
     def exclusions(self) -> DataFrame:
         return ops.combine_exclusions(self.stored_incomplete, self.outliers())
 
     @cached_property
     def stored_exclusions(self) -> DataFrame:
-        """The exclusion list written once as a keyed table and read back.
-
-        Every later frame reads this small table instead of repeating the
-        returns computation that the outlier screen needs.
-        """
+        """The exclusion list written once as a keyed table and read back."""
         return snapshots.write_snapshot(self.exclusions(), self.root, "exclusions")
 
     def clean(self) -> DataFrame:
-        return self.clean_with(self.stored_exclusions)
+        """Clean prices without every excluded symbol.
+
+        Removing whole symbols changes no other symbol's rows, so this is the
+        stored first pass less the outlier symbols, not a second pass over
+        the quote table.
+        """
+        return ops.without_symbols(self.first_clean, self.stored_exclusions)
 
     def returns(self) -> DataFrame:
-        return self.returns_with(self.stored_exclusions)
+        """Returns without every excluded symbol (the first pass less outliers)."""
+        return ops.without_symbols(self.first_returns, self.stored_exclusions)
 
 
 # -- queries -----------------------------------------------------------------
@@ -163,7 +177,7 @@ def clean_prices(spark: SparkSession, base: str) -> DataFrame:
 def previous_price_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Each clean price paired with the symbol's prices on the previous trading day."""
     p = DatabasePath(spark, base)
-    return p.pairs_with(p.stored_exclusions)
+    return ops.previous_price_pairs(p.clean(), p.cal)
 
 
 def sql_daily_returns(spark: SparkSession, base: str) -> DataFrame:
@@ -174,7 +188,7 @@ def sql_daily_returns(spark: SparkSession, base: str) -> DataFrame:
 def return_summary(spark: SparkSession, base: str) -> DataFrame:
     """Overall minimum, mean and maximum return before the outlier screen."""
     p = DatabasePath(spark, base)
-    r = p.returns_with(p.stored_incomplete).where(F.col("ret").isNotNull())
+    r = p.first_returns.where(F.col("ret").isNotNull())
     return r.agg(
         F.min("ret").alias("min_ret"),
         F.avg("ret").alias("avg_ret"),
@@ -193,7 +207,7 @@ def top_returns(spark: SparkSession, base: str, k: int | None = None) -> DataFra
     the offsets.  The sorted rows are written once so that the ids stay fixed.
     """
     p = DatabasePath(spark, base)
-    r = p.returns_with(p.stored_incomplete).where(F.col("ret").isNotNull())
+    r = p.first_returns.where(F.col("ret").isNotNull())
     order = [F.col("ret").desc(), F.col("symbol").asc(), F.col("date").asc()]
     if k is not None:
         top = r.orderBy(*order).limit(int(k))
