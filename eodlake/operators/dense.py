@@ -5,10 +5,11 @@ and a symbol):
 
 1. ``price_cells``: one cell per ``(k, date)`` holding the mean of its
    distinct prices (NULL if any is NULL) and the number of distinct rows.
-   This aggregates map-side and shuffles on ``(k, date)``, so a symbol that
-   holds a large share of all rows is spread over its dates.  After it, a
-   series has at most one row per calendar day of the window.
-2. ``dense_series``: one shuffle on ``k``.  A window sum screens completeness;
+   Identical rows are removed with a map-side partial aggregate and a shuffle
+   on the whole row, so a symbol that holds a large share of all (mostly
+   repeated) rows is spread over its dates; the distinct rows then shuffle on
+   ``k``, and a series has at most one row per calendar day and price version.
+2. ``dense_series``: on that partitioning.  A window sum screens completeness;
    the observed prices ("anchors") are ordered by session-day number; each
    anchor then generates its own cell and the run of empty cells up to the
    next anchor: carried forward if the run is at most ``max_gap`` cells long,
@@ -33,13 +34,18 @@ def price_cells(prices: DataFrame, keys: list[str]) -> DataFrame:
     """Per ``(keys, date)``: mean distinct price and distinct row count.
 
     ``price`` is NULL if any of the cell's prices is NULL; ``n_rows`` counts
-    distinct prices, NULL included.  One distinct aggregate, planned as a
-    partial aggregate on the price followed by a single shuffle on the keys.
+    distinct prices, NULL included.  Identical rows are removed first (a
+    partial aggregate, then a shuffle on the whole row, which spreads a heavily
+    re-sent symbol over its dates and prices).  The distinct rows are then
+    partitioned by ``keys`` alone: a series has at most one row per day and
+    price version, and the per-day mean and every later per-series window
+    run on that one partitioning without another shuffle.
     """
+    rows = prices.select(*keys, "date", "adj_close").distinct().repartition(*keys)
     has_null = F.max(F.col("adj_close").isNull().cast("int"))
-    return prices.groupBy(*keys, "date").agg(
-        F.when(has_null == 0, F.expr("avg(DISTINCT adj_close)")).alias("price"),
-        (F.count_distinct("adj_close") + has_null).alias("n_rows"),
+    return rows.groupBy(*keys, "date").agg(
+        F.when(has_null == 0, F.avg("adj_close")).alias("price"),
+        F.count("*").alias("n_rows"),
     )
 
 
