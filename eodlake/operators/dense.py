@@ -76,6 +76,10 @@ def dense_series(
     Columns: ``keys, date, idx, raw, price, filled, ret, has_ret``: ``raw``
     is the cell before filling, ``price`` after, ``has_ret`` marks the cells
     that belong to the return grid.
+
+    Every row generated comes from an observed price (an anchor) or, for a
+    complete key without any, from one representative row (its first date)
+    that generates the key's all-NULL series; both kinds share one pass.
     """
     part = Window.partitionBy(*keys)
     cells = cells.select(
@@ -87,22 +91,26 @@ def dense_series(
         _lit(hi_idx).alias("hi_idx"),
         _lit(n_days).alias("n_days"),
         _lit(ret_from).alias("ret_from"),
-    )
-    share = F.try_divide(F.sum("n_rows").over(part).cast("double"), F.col("n_days").cast("double"))
-    kept = (
-        cells.withColumn("_share", share)
-        .where(F.col("_share") >= min_complete)
-        .join(F.broadcast(days), "date", "left")
-    )
+    ).join(F.broadcast(days), "date", "left")
     is_anchor = F.col("price").isNotNull() & F.col("idx").isNotNull()
+    share = F.try_divide(F.sum("n_rows").over(part).cast("double"), F.col("n_days").cast("double"))
+    kept = cells.select(
+        "*",
+        share.alias("_share"),
+        F.max(is_anchor.cast("int")).over(part).alias("_has"),
+        F.min("date").over(part).alias("_first"),
+    ).where(F.col("_share") >= min_complete)
+    rows = kept.where(is_anchor | ((F.col("_has") == 0) & (F.col("date") == F.col("_first"))))
+
     ordered = Window.partitionBy(*keys).orderBy("idx")
-    a = kept.where(is_anchor).select(
+    a = rows.select(
         *keys,
         "idx",
         "price",
         "lo_idx",
         "hi_idx",
         "ret_from",
+        is_anchor.alias("_anchor"),
         F.lag("idx").over(ordered).alias("prev_idx"),
         F.lag("price").over(ordered).alias("prev_price"),
         F.lead("idx").over(ordered).alias("next_idx"),
@@ -119,53 +127,33 @@ def dense_series(
         mx = F.max("ret0").over(part)
         a = a.withColumn("_mx", mx).where(F.col("_mx").isNull() | (F.col("_mx") <= max_return))
 
-    fill = (F.col("run_end") - F.col("idx")) <= max_gap
-    first_k = F.when(F.col("prev_idx").isNull(), F.col("lo_idx") - F.col("idx")).otherwise(0)
+    anchor = F.col("_anchor")
+    first = F.when(~anchor | F.col("prev_idx").isNull(), F.col("lo_idx")).otherwise(F.col("idx"))
+    last = F.when(anchor, F.col("run_end")).otherwise(F.col("hi_idx"))
     g = a.select(
         *keys,
         "idx",
         "price",
         "ret0",
         "ret_from",
-        fill.alias("fill"),
-        F.explode(F.sequence(first_k, F.col("run_end") - F.col("idx"))).alias("k"),
+        "_anchor",
+        ((F.col("run_end") - F.col("idx")) <= max_gap).alias("fill"),
+        F.explode(F.sequence(first, last)).alias("cell"),
     )
-    k = F.col("k")
-    carried = (k > 0) & F.col("fill")
-    from_anchors = g.select(
+    cell = F.col("cell")
+    own = anchor & (cell == F.col("idx"))
+    carried = anchor & (cell > F.col("idx")) & F.col("fill")
+    grid = g.select(
         *keys,
-        (F.col("idx") + k).alias("idx"),
-        F.when(k == 0, F.col("price")).alias("raw"),
-        F.when(k == 0, F.col("price")).when(carried, F.col("price")).alias("price"),
+        cell.alias("idx"),
+        F.when(own, F.col("price")).alias("raw"),
+        F.when(own | carried, F.col("price")).alias("price"),
         carried.alias("filled"),
-        F.when(k == 0, F.col("ret0"))
+        F.when(own, F.col("ret0"))
         .when(carried, safe_ratio_minus_one(F.col("price"), F.col("price")))
         .alias("ret"),
-        ((F.col("idx") + k) >= F.col("ret_from")).alias("has_ret"),
-    )
-
-    # Complete keys without a single observed price on a session day.
-    empty = (
-        kept.groupBy(*keys)
-        .agg(
-            F.max(is_anchor.cast("int")).alias("_has"),
-            F.first("lo_idx").alias("lo_idx"),
-            F.first("hi_idx").alias("hi_idx"),
-            F.first("ret_from").alias("ret_from"),
-        )
-        .where(F.col("_has") == 0)
-        .select(*keys, "ret_from", F.explode(F.sequence("lo_idx", "hi_idx")).alias("idx"))
-        .select(
-            *keys,
-            "idx",
-            F.lit(None).cast("double").alias("raw"),
-            F.lit(None).cast("double").alias("price"),
-            F.lit(False).alias("filled"),
-            F.lit(None).cast("double").alias("ret"),
-            (F.col("idx") >= F.col("ret_from")).alias("has_ret"),
-        )
+        (cell >= F.col("ret_from")).alias("has_ret"),
     )
-    grid = from_anchors.unionByName(empty)
     return grid.join(F.broadcast(days), "idx").select(
         *keys, "date", "idx", "raw", "price", "filled", "ret", "has_ret"
     )
