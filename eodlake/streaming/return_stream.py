@@ -58,10 +58,7 @@ class DailyReturnStream:
         version = batch_id + 1
         rows = batch.select("ticker", "date", nan_to_null("adj_close").alias("adj_close")).distinct()
         seen = snapshots.read_versions(self.spark, self.root, "rows", below=version)
-        if seen is None:
-            new = rows
-            out = _pairs(new, new, self.cal)
-        else:
+        if seen is not None:
             # Only earlier rows on the batch's dates, on their previous trading
             # days, or on the days after them can meet the batch; the date
             # lists are bounded by the calendar, so they are broadcast.
@@ -78,12 +75,15 @@ class DailyReturnStream:
                 & (rows["date"] == seen["date"])
                 & rows["adj_close"].eqNullSafe(seen["adj_close"])
             )
-            new = rows.join(seen, same, "left_anti")
-            out = _pairs(new, new.unionByName(seen), self.cal).unionByName(_pairs(seen, new, self.cal))
-        # Returns first: a replay after a failure between the two writes
-        # recomputes the same new rows, because the rows part is not complete.
+            rows = rows.join(seen, same, "left_anti")
+        # The batch's new rows are stored first and read back by the pairing.
+        # A replay sees only versions below its own, so it finds the same new
+        # rows, reuses both complete parts and writes nothing twice.
+        new = snapshots.write_snapshot(rows, self.root, "rows", version=version)
+        out = _pairs(new, new, self.cal)
+        if seen is not None:
+            out = out.unionByName(_pairs(new, seen, self.cal)).unionByName(_pairs(seen, new, self.cal))
         snapshots.write_snapshot(out, self.root, "returns", version=version)
-        snapshots.write_snapshot(new, self.root, "rows", version=version)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         w = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
