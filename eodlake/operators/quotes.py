@@ -35,12 +35,10 @@ def latest_per_key(valid: DataFrame) -> DataFrame:
     )
 
 
-def merge_winners(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine two winner sets, keeping the later line per key."""
-    cols = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume", "received_at", "file_name", "line_no"]
-    both = current.select(*cols).unionByName(incoming.select(*cols))
+def merge_winners(parts: DataFrame) -> DataFrame:
+    """One row per key from several winner sets: the line that landed last."""
     payload = ["open", "high", "low", "close", "adj_close", "volume"]
-    best = both.groupBy("ticker", "date").agg(
+    best = parts.groupBy("ticker", "date").agg(
         F.max(F.struct(F.col("received_at").alias("landed_at"), "file_name", "line_no", *payload)).alias("_w")
     )
     return best.select(

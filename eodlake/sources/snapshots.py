@@ -136,11 +136,3 @@ def read_versions(spark: SparkSession, root: str, name: str, below: int | None =
     paths = [p for v, p in sorted(found.items()) if below is None or v < below]
     return spark.read.parquet(*paths) if paths else None
 
-
-def latest_version_below(spark: SparkSession, root: str, name: str, below: int) -> int | None:
-    v = [x for x in list_versions(spark, root, name) if x < below]
-    return v[-1] if v else None
-
-
-def read_version(spark: SparkSession, root: str, name: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(spark, root, name, version))

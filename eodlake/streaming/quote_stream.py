@@ -1,11 +1,12 @@
 """Vendor quote-file lines as a stream, validated, quarantined and upserted.
 
 Each micro-batch is classified exactly like the batch load.  Its invalid
-lines are written as the batch's quarantine part; its valid lines are reduced
-to the latest line per ``(ticker, date)`` and merged with the winners so far
-into a new version of the winners table.  The quote table is the base quote
-table with the current winners applied, so it is current after every
-micro-batch without rewriting the base table.
+lines are written as the batch's quarantine part and its valid lines, reduced
+to the latest line per ``(ticker, date)``, as the batch's winners part; both
+are append-only, so a micro-batch costs in proportion to its own lines.  The
+current winners are the latest line per key over all parts (an aggregate that
+combines map-side), and the quote table is the base quote table with them
+applied: current after every micro-batch without rewriting the base table.
 
 Exactly-once: Spark's checkpoint replays an unfinished micro-batch with the
 same lines and the same batch id after a restart.  Every output of batch
@@ -47,11 +48,7 @@ class QuoteFileIngest:
         version = batch_id + 1
         lines = classify_lines(batch)
         snapshots.write_snapshot(quarantined(lines), self.root, "quarantine", version=version)
-        incoming = latest_per_key(valid_quotes(lines))
-        last = snapshots.latest_version_below(self.spark, self.root, "winners", version)
-        if last is not None:
-            incoming = merge_winners(snapshots.read_version(self.spark, self.root, "winners", last), incoming)
-        snapshots.write_snapshot(incoming, self.root, "winners", version=version)
+        snapshots.write_snapshot(latest_per_key(valid_quotes(lines)), self.root, "winners", version=version)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         w = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
@@ -59,7 +56,8 @@ class QuoteFileIngest:
         return w.start()
 
     def winners(self) -> DataFrame | None:
-        return snapshots.read_snapshot(self.spark, self.root, "winners")
+        parts = snapshots.read_versions(self.spark, self.root, "winners")
+        return None if parts is None else merge_winners(parts)
 
     def quarantine(self) -> DataFrame | None:
         return snapshots.read_versions(self.spark, self.root, "quarantine")
@@ -67,4 +65,8 @@ class QuoteFileIngest:
     def quote_table(self, quotes: DataFrame) -> DataFrame:
         """The base quote table with the current winners applied."""
         w = self.winners()
-        return quotes.select(*QUOTE_COLUMNS) if w is None else apply_winners(quotes, w)
+        if w is None:
+            return quotes.select(*QUOTE_COLUMNS)
+        # Stored once so the size-checked join counts a table, not a plan.
+        stored = snapshots.write_snapshot(w, self.root, "current_winners")
+        return apply_winners(quotes, stored)
