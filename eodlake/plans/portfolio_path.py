@@ -40,7 +40,8 @@ class PortfolioPath:
         r = self.specs.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
         lo = dt.date.fromisoformat(calendar_ops.DEFAULT_LO)
         hi = dt.date.fromisoformat(calendar_ops.DEFAULT_HI)
-        lo = min(lo, r["lo"]) if r["lo"] else lo
+        # A month before the earliest start, so every window has its base day.
+        lo = min(lo, r["lo"] - dt.timedelta(days=31)) if r["lo"] else lo
         hi = max(hi, r["hi"]) if r["hi"] else hi
         self.cal = snapshots.write_snapshot(
             calendar_ops.trading_calendar(self.tables.holidays(), lo, hi), self.root, "calendar"
