@@ -65,3 +65,25 @@ def test_refresh_drops_listed_symbols(spark, sf0001):
     full = dp.refresh_after_exclusions(spark, sf0001, excluded=listed.limit(0))
     assert full.where(F.col("symbol") == "MKTTR").count() > 0
     assert r.count() == full.where(F.col("symbol") != "MKTTR").count()
+
+
+def test_command_line_runner(spark, sf0001, tmp_path):
+    import pytest
+
+    from eodlake.__main__ import find_job, main
+
+    out = main(["capm", sf0001, str(tmp_path / "capm")], spark=spark)
+    assert spark.read.parquet(out).columns[:3] == ["symbol", "n", "alpha"]
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+
+
+def test_command_line_lookup_only_finds_jobs():
+    import pytest
+
+    from eodlake.__main__ import find_job
+
+    assert find_job("portfolio_backtests").__name__ == "portfolio_backtests"
+    for helper in ("annualized_table", "DatabasePath", "annualized_sql"):
+        with pytest.raises(SystemExit):
+            find_job(helper)
