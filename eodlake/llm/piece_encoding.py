@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,8 +45,12 @@ class Pieces:
                 self.id[piece], self.score[piece] = i, source.get_score(i)
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
         self.byte_id = {self.bytes[i][0]: i for i in ids if source.is_byte(i)}
-        self.longest = max(map(len, self.id))
         self.pairs: dict[tuple[str, str], bool] = {}
+        # Lengths of the pieces that end in two given characters, longest first.
+        ending: dict[str, set[int]] = {}
+        for piece in self.id:
+            ending.setdefault(piece[-2:], set()).add(len(piece))
+        self.ending = {k: sorted(v - {1}, reverse=True) for k, v in ending.items()}
 
     def merge(self, word: str) -> list[str]:
         """Join the best-scored neighbours, leftmost first, until none make a piece."""
@@ -81,18 +86,15 @@ class Pieces:
         return known
 
     def ids(self, pieces: list[str]) -> list[int]:
-        out: list[int] = []
-        for p in pieces:
-            if p in self.id:
-                out.append(self.id[p])
-            else:
-                out += [self.byte_id[x] for x in p.encode("utf-8", "surrogatepass")]
-        return out
+        try:
+            return [self.id[p] for p in pieces]
+        except KeyError:
+            return [i for p in pieces for i in ([self.id[p]] if p in self.id else [self.byte_id[x] for x in p.encode("utf-8", "surrogatepass")])]
 
     def encode_sorted(self, words: list[str]) -> Iterator[list[int]]:
         """Ids of each word; words in order, so that neighbours share prefixes."""
-        before, last = "", [0]  # last[i]: length of the last piece of the first i characters
-        vocabulary, longest, apart = self.id, self.longest, self.stay_apart
+        before, last = "", [""]  # last[i]: the piece that ends the encoding of the first i characters
+        vocabulary, ending, pairs, apart = self.id, self.ending, self.pairs, self.stay_apart
         for word in words:
             if word.startswith(SPACE * 2):
                 # Pieces of several spaces may score alike, which pairs cannot tell apart.
@@ -105,18 +107,22 @@ class Pieces:
                 same += 1
             del last[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end - 1):
-                    piece = word[start:end]
-                    if piece in vocabulary and apart(word[start - last[start] : start], piece):
-                        last.append(end - start)
-                        break
+                for size in ending.get(word[end - 2 : end], ()) if end > 1 else ():
+                    if size <= end:
+                        piece = word[end - size : end]
+                        if piece in vocabulary:
+                            pair = last[end - size], piece
+                            if pairs[pair] if pair in pairs else apart(*pair):
+                                last.append(piece)
+                                break
                 else:
-                    last.append(1)
+                    last.append(word[end - 1])
             before, end, pieces = word, len(word), []
             while end:
-                pieces.append(word[end - last[end] : end])
-                end -= last[end]
-            yield self.ids(pieces[::-1])
+                pieces.append(last[end])
+                end -= len(last[end])
+            pieces.reverse()
+            yield self.ids(pieces)
 
 
 def _spaced(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -150,9 +156,11 @@ def _encode(batches: Iterator[pa.RecordBatch], pieces: Pieces, text_at: int, nam
                     found[key] = data[start[i] : ends[i]].tobytes()
         words = sorted((x.decode("utf-8", "surrogatepass").replace(" ", SPACE), key) for key, x in found.items())
         keys = np.array([key for _, key in words], np.uint64)
-        encoded = list(pieces.encode_sorted([w for w, _ in words]))
-        size = np.array([len(x) for x in encoded], np.int64)
-        ids = np.array([i for x in encoded for i in x], np.int32)
+        ids, size = array("i"), array("q")
+        for x in pieces.encode_sorted([w for w, _ in words]):
+            ids.extend(x)
+            size.append(len(x))
+        ids, size = np.array(ids), np.array(size)
         begins = np.cumsum(size) - size
         order = np.argsort(keys)
         keys, size, begins = keys[order], size[order], begins[order]
