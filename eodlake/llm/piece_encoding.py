@@ -1,7 +1,7 @@
 """Encode texts into SentencePiece ids and back, sharing work between words with common prefixes.
 
-A text is cut before its spaces.  Each task sorts its distinct words, which walks their
-trie depth-first: a word goes on from the forward states of the prefix it shares with the
+A text is cut before its spaces.  Each task sorts the distinct words it has not met
+before, which walks their trie depth-first: a word goes on from the forward states of the prefix it shares with the
 word before.  For the model's merge rule (byte-pair encoding) the forward state of a prefix is the last piece
 of its encoding.  A piece may end a prefix if the pair it makes with the piece before
 stays apart when encoded alone; exactly one piece does.
@@ -27,7 +27,9 @@ from eodlake.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Remembered pairs of pieces before the memory starts afresh.
-MOST_PAIRS = 1_000_000
+MOST_PAIRS = 500_000
+# Remembered words before the memory starts afresh; about 40 bytes each.
+MOST_WORDS = 800_000
 
 
 class Pieces:
@@ -46,11 +48,15 @@ class Pieces:
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
         self.byte_id = {self.bytes[i][0]: i for i in ids if source.is_byte(i)}
         self.pairs: dict[tuple[str, str], bool] = {}
-        # Lengths of the pieces that end in two given characters, longest first.
+        self.memory = WordMemory()
+        # Lengths of the longer pieces that end in three given characters, longest first.
         ending: dict[str, set[int]] = {}
         for piece in self.id:
-            ending.setdefault(piece[-2:], set()).add(len(piece))
-        self.ending = {k: sorted(v - {1}, reverse=True) for k, v in ending.items()}
+            if len(piece) > 2:
+                ending.setdefault(piece[-3:], set()).add(len(piece))
+                if piece[-2:] in self.id:
+                    ending[piece[-3:]].add(2)
+        self.ending = {k: sorted(v, reverse=True) for k, v in ending.items()}
 
     def merge(self, word: str) -> list[str]:
         """Join the best-scored neighbours, leftmost first, until none make a piece."""
@@ -94,7 +100,7 @@ class Pieces:
     def encode_sorted(self, words: list[str]) -> Iterator[list[int]]:
         """Ids of each word; words in order, so that neighbours share prefixes."""
         before, last = "", [""]  # last[i]: the piece that ends the encoding of the first i characters
-        vocabulary, ending, pairs, apart = self.id, self.ending, self.pairs, self.stay_apart
+        vocabulary, ending, pairs, apart, two = self.id, self.ending, self.pairs, self.stay_apart, (2,)
         for word in words:
             if word.startswith(SPACE * 2):
                 # Pieces of several spaces may score alike, which pairs cannot tell apart.
@@ -107,7 +113,7 @@ class Pieces:
                 same += 1
             del last[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                for size in ending.get(word[end - 2 : end], ()) if end > 1 else ():
+                for size in ending.get(word[end - 3 : end] if end > 2 else "", two):
                     if size <= end:
                         piece = word[end - size : end]
                         if piece in vocabulary:
@@ -130,7 +136,7 @@ def _spaced(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
 
     A word starts with its spaces.
     """
-    for first, data, offsets in text_blocks(pc.replace_substring(texts, SPACE, " ")):
+    for first, data, offsets in text_blocks(pc.replace_substring(texts, SPACE, " "), 1_000_000):
         filled = np.flatnonzero(np.diff(offsets))
         data = np.insert(data, offsets[filled], 32)
         offsets = offsets + np.concatenate([[0], np.cumsum(np.diff(offsets) > 0)])
@@ -145,44 +151,63 @@ def _spaced(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
         yield first, data, offsets, start, mix(h)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], pieces: Pieces, text_at: int, names: list[str]) -> Iterator[pa.RecordBatch]:
+class WordMemory:
+    """Encoded words by hash, kept in flat arrays from one batch of a Python worker to the next."""
+
+    def __init__(self) -> None:
+        self.keys = np.zeros(0, np.uint64)
+        self.begins, self.size, self.ids = (np.zeros(0, np.int32) for _ in range(3))
+
+    def unknown(self, keys: np.ndarray) -> np.ndarray:
+        """Which of the keys are new."""
+        if len(self.keys) == 0:
+            return np.ones(len(keys), bool)
+        return self.keys[np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)] != keys
+
+    def add(self, keys: np.ndarray, size: np.ndarray, ids: np.ndarray) -> None:
+        begins = (np.cumsum(size) - size + len(self.ids)).astype(np.int32)
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
+        self.keys = keys[order]
+        self.begins, self.size = np.concatenate([self.begins, begins])[order], np.concatenate([self.size, size])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids of all words in a row, ids per word)``."""
+        at = np.searchsorted(self.keys, keys)
+        n = self.size[at]
+        return self.ids[np.repeat(self.begins[at] - np.cumsum(n) + n, n) + np.arange(n.sum())], n
+
+
+def _encode(batches: Iterator[pa.RecordBatch], pieces: Pieces, text_at: int, names: list[str], decode: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found: dict[int, bytes] = {}
-        for _, data, _, start, h in _spaced(batch.column(text_at)):
+        for first, data, offsets, start, h in _spaced(batch.column(text_at)):
+            if len(pieces.memory.keys) > MOST_WORDS:
+                pieces.memory = WordMemory()
             distinct, at = np.unique(h, return_index=True)
+            new = pieces.memory.unknown(distinct)
             ends = np.append(start[1:], len(data))
-            for key, i in zip(distinct.tolist(), at.tolist()):
-                if key not in found:
-                    found[key] = data[start[i] : ends[i]].tobytes()
-        words = sorted((x.decode("utf-8", "surrogatepass").replace(" ", SPACE), key) for key, x in found.items())
-        keys = np.array([key for _, key in words], np.uint64)
-        ids, size = array("i"), array("q")
-        for x in pieces.encode_sorted([w for w, _ in words]):
-            ids.extend(x)
-            size.append(len(x))
-        ids, size = np.array(ids), np.array(size)
-        begins = np.cumsum(size) - size
-        order = np.argsort(keys)
-        keys, size, begins = keys[order], size[order], begins[order]
-        for first, _, offsets, start, h in _spaced(batch.column(text_at)):
-            at = np.searchsorted(keys, h)
-            n = size[at]
-            out = ids[np.repeat(begins[at] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            spans = zip(distinct[new].tolist(), start[at[new]].tolist(), ends[at[new]].tolist())
+            words = sorted((data[a:b].tobytes().decode("utf-8", "surrogatepass").replace(" ", SPACE), key) for key, a, b in spans)
+            ids, size = array("i"), array("i")
+            for x in pieces.encode_sorted([w for w, _ in words]):
+                ids.extend(x)
+                size.append(len(x))
+            pieces.memory.add(np.array([key for _, key in words], np.uint64), np.array(size, np.int32), np.array(ids, np.int32))
+            out, n = pieces.memory.look_up(h)
             total = np.concatenate([[0], np.cumsum(n)])[np.searchsorted(start, offsets)]
             rows = batch.slice(first, len(offsets) - 1)
-            yield pa.RecordBatch.from_arrays([*rows.columns, lists(out, np.diff(total))], names=names)
+            found = lists(out, np.diff(total))
+            yield pa.RecordBatch.from_arrays([*rows.columns, found, *([decoded(found, pieces)] if decode else [])], names=names)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], pieces: Pieces, at: int, names: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for ids in batch.column(at):
-            if ids.is_valid:
-                data = b"".join(map(pieces.bytes.__getitem__, ids.values.to_numpy().tolist()))
-                texts.append(data[data.startswith(b" ") :].decode("utf-8", "replace"))
-            else:
-                texts.append(None)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=names)
+def decoded(ids: pa.Array, pieces: Pieces) -> pa.Array:
+    """The text of each list of ids; NULL for NULL."""
+    texts = []
+    for x in ids:
+        data = b"".join(map(pieces.bytes.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else None
+        texts.append(None if data is None else data[data.startswith(b" ") :].decode("utf-8", "replace"))
+    return pa.array(texts, pa.string())
 
 
 def load_pieces(folder: str | None = None) -> Pieces:
@@ -195,28 +220,35 @@ def _fields(df: DataFrame) -> str:
     return "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in df.schema)
 
 
-def encode_texts(documents: DataFrame, pieces: Pieces, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
-    """Add ``ids_col``, the piece ids of every whole text; a NULL or empty text has none.  A column of that name is replaced."""
-    kept = documents.drop(ids_col)
+def encode_texts(documents: DataFrame, pieces: Pieces, text_col: str = "text", ids_col: str = "piece_ids", decoded_col: str | None = None) -> DataFrame:
+    """Add ``ids_col``, the piece ids of every whole text; a NULL or empty text has none.
+
+    ``decoded_col`` names a further column for the text that the ids stand for.  It equals the text
+    but for the character U+2581, which the model writes for a space.  Columns of these names are replaced.
+    """
+    added = [ids_col, *([decoded_col] if decoded_col else [])]
+    kept = documents.drop(*added)
     sent = documents.sparkSession.sparkContext.broadcast(pieces)
-    at, names = kept.columns.index(text_col), [*kept.columns, ids_col]
-    return kept.mapInArrow(lambda x: _encode(x, sent.value, at, names), _fields(kept) + f"`{ids_col}` array<int>")
+    at, names = kept.columns.index(text_col), [*kept.columns, *added]
+    schema = _fields(kept) + f"`{ids_col}` array<int>" + (f", `{decoded_col}` string" if decoded_col else "")
+    return kept.mapInArrow(lambda x: _encode(x, sent.value, at, names, decoded_col is not None), schema)
 
 
 def decode_texts(encoded: DataFrame, pieces: Pieces, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
-    """Add ``text_col``, the text that ``ids_col`` stands for.
-
-    It equals the text encoded, but for the character U+2581, which the model writes for a space.
-    """
+    """Add ``text_col``, the text that ``ids_col`` stands for; NULL for NULL.  A column of that name is replaced."""
     kept = encoded.drop(text_col)
     sent = encoded.sparkSession.sparkContext.broadcast(pieces)
     at, names = kept.columns.index(ids_col), [*kept.columns, text_col]
-    return kept.mapInArrow(lambda x: _decode(x, sent.value, at, names), _fields(kept) + f"`{text_col}` string")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded(batch.column(at), sent.value)], names=names)
+
+    return kept.mapInArrow(decode, _fields(kept) + f"`{text_col}` string")
 
 
 def encoded_documents(spark, tables: str) -> DataFrame:
     """Every document's piece ids, their number, and whether they decode to the same text."""
-    pieces = load_pieces()
-    encoded = encode_texts(read_table(spark, tables, "documents").select("doc_id", "text"), pieces)
+    encoded = encode_texts(read_table(spark, tables, "documents").select("doc_id", "text"), load_pieces(), decoded_col="decoded")
     same = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), SPACE, " ")
-    return decode_texts(encoded, pieces).select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), same.alias("round_trip"), "piece_ids")
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), same.alias("round_trip"), "piece_ids")
