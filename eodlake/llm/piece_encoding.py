@@ -29,7 +29,7 @@ SPACE = "▁"
 # Remembered pairs of pieces before the memory starts afresh.
 MOST_PAIRS = 500_000
 # Remembered words before the memory starts afresh; about 40 bytes each.
-MOST_WORDS = 800_000
+MOST_WORDS = 2_000_000
 
 
 class Pieces:
