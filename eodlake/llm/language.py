@@ -44,7 +44,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages = batch.column(0)
         for lang in pc.unique(languages).to_pylist():
             texts = batch.column(1).filter(pc.equal(languages, lang))
-            for _, data, offsets in text_blocks(texts, 1_000_000):
+            for _, data, offsets in text_blocks(texts):
                 # An edge between texts keeps them apart.
                 gram, n = np.unique(_grams(np.insert(data, offsets[1:-1], EDGE)), return_counts=True)
                 if lang in total:

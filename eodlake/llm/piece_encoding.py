@@ -27,9 +27,9 @@ from eodlake.sources.tables import read_table
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 # Remembered pairs of pieces before the memory starts afresh.
-MOST_PAIRS = 500_000
-# Remembered words before the memory starts afresh; about 40 bytes each.
-MOST_WORDS = 2_000_000
+MOST_PAIRS = 300_000
+# Remembered words before the memory starts afresh; about 25 bytes each.
+MOST_WORDS = 1_000_000
 
 
 class Pieces:
@@ -48,7 +48,7 @@ class Pieces:
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
         self.byte_id = {self.bytes[i][0]: i for i in ids if source.is_byte(i)}
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.memory = WordMemory()
+        self.memory = WordMemory(np.min_scalar_type(len(self.bytes)))
         # Lengths of the longer pieces that end in three given characters, longest first.
         ending: dict[str, set[int]] = {}
         for piece in self.id:
@@ -136,7 +136,7 @@ def _spaced(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
 
     A word starts with its spaces.
     """
-    for first, data, offsets in text_blocks(pc.replace_substring(texts, SPACE, " "), 1_000_000):
+    for first, data, offsets in text_blocks(pc.replace_substring(texts, SPACE, " "), 500_000):
         filled = np.flatnonzero(np.diff(offsets))
         data = np.insert(data, offsets[filled], 32)
         offsets = offsets + np.concatenate([[0], np.cumsum(np.diff(offsets) > 0)])
@@ -154,9 +154,9 @@ def _spaced(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.n
 class WordMemory:
     """Encoded words by hash, kept in flat arrays from one batch of a Python worker to the next."""
 
-    def __init__(self) -> None:
+    def __init__(self, ids_type: np.dtype) -> None:
         self.keys = np.zeros(0, np.uint64)
-        self.begins, self.size, self.ids = (np.zeros(0, np.int32) for _ in range(3))
+        self.begins, self.size, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, ids_type)
 
     def unknown(self, keys: np.ndarray) -> np.ndarray:
         """Which of the keys are new."""
@@ -183,7 +183,7 @@ def _encode(batches: Iterator[pa.RecordBatch], pieces: Pieces, text_at: int, nam
     for batch in batches:
         for first, data, offsets, start, h in _spaced(batch.column(text_at)):
             if len(pieces.memory.keys) > MOST_WORDS:
-                pieces.memory = WordMemory()
+                pieces.memory = WordMemory(pieces.memory.ids.dtype)
             distinct, at = np.unique(h, return_index=True)
             new = pieces.memory.unknown(distinct)
             ends = np.append(start[1:], len(data))
@@ -193,11 +193,11 @@ def _encode(batches: Iterator[pa.RecordBatch], pieces: Pieces, text_at: int, nam
             for x in pieces.encode_sorted([w for w, _ in words]):
                 ids.extend(x)
                 size.append(len(x))
-            pieces.memory.add(np.array([key for _, key in words], np.uint64), np.array(size, np.int32), np.array(ids, np.int32))
+            pieces.memory.add(np.array([key for _, key in words], np.uint64), np.array(size, np.int32), np.array(ids, pieces.memory.ids.dtype))
             out, n = pieces.memory.look_up(h)
             total = np.concatenate([[0], np.cumsum(n)])[np.searchsorted(start, offsets)]
             rows = batch.slice(first, len(offsets) - 1)
-            found = lists(out, np.diff(total))
+            found = lists(out.astype(np.int32), np.diff(total))
             yield pa.RecordBatch.from_arrays([*rows.columns, found, *([decoded(found, pieces)] if decode else [])], names=names)
 
 

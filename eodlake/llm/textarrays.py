@@ -48,7 +48,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def text_blocks(column: pa.Array, block_bytes: int = 2_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, block_bytes: int = 500_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, bytes, row offsets)`` of consecutive rows of about ``block_bytes``.
 
     NULL texts are empty.  A longer text is a block of its own.
