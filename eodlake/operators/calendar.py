@@ -25,6 +25,17 @@ def _date(v) -> dt.date:
     return v if isinstance(v, dt.date) else dt.date.fromisoformat(str(v))
 
 
+def covering(start, end) -> tuple[dt.date, dt.date]:
+    """First and last date of a calendar for a window: whole months, the one before the start included.
+
+    Never shorter than the default range.
+    """
+    start, end = _date(start), _date(end)
+    lo = (start.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    hi = (end.replace(day=1) + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    return min(lo, _date(DEFAULT_LO)), max(hi, _date(DEFAULT_HI))
+
+
 def trading_calendar(holidays: DataFrame, lo=DEFAULT_LO, hi=DEFAULT_HI) -> DataFrame:
     """Calendar over ``[lo, hi]`` built from the holiday list.
 

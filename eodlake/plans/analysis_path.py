@@ -46,7 +46,7 @@ class AnalysisPath:
         self.tables = MarketTables(spark, base)
         self.start, self.end, self.kind = start, end, kind
         self.min_complete, self.max_gap, self.max_return = min_complete, max_gap, max_return
-        self.cal = calendar_ops.trading_calendar(self.tables.holidays())
+        self.cal = calendar_ops.trading_calendar(self.tables.holidays(), *calendar_ops.covering(start, end))
         self.days = calendar_ops.session_days(self.cal, kind)
 
     @cached_property
@@ -120,49 +120,63 @@ class AnalysisPath:
 # -- queries -----------------------------------------------------------------
 
 
-def dense_symbol_completeness(spark: SparkSession, base: str) -> DataFrame:
+def dense_symbol_completeness(
+    spark: SparkSession, base: str, start: str = WINDOW_START, end: str = WINDOW_END
+) -> DataFrame:
     """Each symbol's completeness as the analysis path screens it."""
-    return AnalysisPath(spark, base).completeness()
+    return AnalysisPath(spark, base, start, end).completeness()
 
 
-def dense_price_panel(spark: SparkSession, base: str) -> DataFrame:
+def dense_price_panel(
+    spark: SparkSession, base: str, start: str = WINDOW_START, end: str = WINDOW_END
+) -> DataFrame:
     """Complete symbols on every trading day, one averaged price per cell."""
-    return AnalysisPath(spark, base).price_panel()
+    return AnalysisPath(spark, base, start, end).price_panel()
 
 
-def filled_price_panel(spark: SparkSession, base: str) -> DataFrame:
+def filled_price_panel(
+    spark: SparkSession, base: str, start: str = WINDOW_START, end: str = WINDOW_END
+) -> DataFrame:
     """The dense panel with runs of at most three empty days carried forward."""
-    return AnalysisPath(spark, base).filled_panel()
+    return AnalysisPath(spark, base, start, end).filled_panel()
 
 
-def dense_returns(spark: SparkSession, base: str) -> DataFrame:
+def dense_returns(
+    spark: SparkSession, base: str, start: str = WINDOW_START, end: str = WINDOW_END
+) -> DataFrame:
     """Simple daily returns on the filled grid, before the outlier screen."""
-    return AnalysisPath(spark, base).unscreened_returns()
+    return AnalysisPath(spark, base, start, end).unscreened_returns()
 
 
-def max_return_per_symbol(spark: SparkSession, base: str) -> DataFrame:
+def max_return_per_symbol(
+    spark: SparkSession, base: str, start: str = WINDOW_START, end: str = WINDOW_END
+) -> DataFrame:
     """Each complete symbol's largest daily return and whether it passes the screen."""
-    r = AnalysisPath(spark, base).unscreened_returns()
+    r = AnalysisPath(spark, base, start, end).unscreened_returns()
     return r.groupBy("symbol").agg(F.max("ret").alias("max_ret")).select(
         "symbol", "max_ret", (F.col("max_ret").isNull() | (F.col("max_ret") <= 1.0)).alias("passes")
     )
 
 
-def dense_return_matrix(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def dense_return_matrix(
+    spark: SparkSession, base: str, out: str | None = None, start: str = WINDOW_START, end: str = WINDOW_END
+) -> DataFrame:
     """The analysis path's return matrix; also written wide as CSV.
 
     The long matrix is stored once; the wide CSV and the result read it.
     """
     run = snapshots.run_folder(spark, "return_matrix")
-    r = snapshots.write_snapshot(AnalysisPath(spark, base).returns(), run, "returns")
+    r = snapshots.write_snapshot(AnalysisPath(spark, base, start, end).returns(), run, "returns")
     write_csv(pivot_wide(r, "ret"), out or f"{run}/csv")
     return r
 
 
-def export_return_matrix_csv(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def export_return_matrix_csv(
+    spark: SparkSession, base: str, out: str | None = None, start: str = WINDOW_START, end: str = WINDOW_END
+) -> DataFrame:
     """The analysis path's returns as a wide CSV: the date, then one column per symbol."""
     run = snapshots.run_folder(spark, "return_matrix_csv")
-    r = snapshots.write_snapshot(AnalysisPath(spark, base).returns(), run, "returns")
+    r = snapshots.write_snapshot(AnalysisPath(spark, base, start, end).returns(), run, "returns")
     wide = pivot_wide(r, "ret")
     write_csv(wide, out or f"{run}/csv")
     return wide

@@ -37,13 +37,11 @@ class DatabasePath:
         base: str,
         start: str = WINDOW_START,
         end: str = WINDOW_END,
-        cal_lo: str = calendar_ops.DEFAULT_LO,
-        cal_hi: str = calendar_ops.DEFAULT_HI,
     ):
         self.spark = spark
         self.tables = MarketTables(spark, base)
         self.start, self.end = start, end
-        self.cal = calendar_ops.trading_calendar(self.tables.holidays(), cal_lo, cal_hi)
+        self.cal = calendar_ops.trading_calendar(self.tables.holidays(), *calendar_ops.covering(start, end))
         self._root = None
 
     @property
@@ -169,9 +167,13 @@ def exclusion_list(spark: SparkSession, base: str) -> DataFrame:
     return DatabasePath(spark, base).stored_exclusions
 
 
-def clean_prices(spark: SparkSession, base: str) -> DataFrame:
-    """Window prices of stocks and indices without excluded symbols."""
-    return DatabasePath(spark, base).clean()
+def clean_prices(spark: SparkSession, base: str, excluded: DataFrame | None = None) -> DataFrame:
+    """Window prices of stocks and indices without excluded symbols.
+
+    ``excluded`` has a column ``symbol``; by default the exclusion list is computed.
+    """
+    p = DatabasePath(spark, base)
+    return p.clean() if excluded is None else p.clean_with(excluded)
 
 
 def previous_price_pairs(spark: SparkSession, base: str) -> DataFrame:
@@ -180,9 +182,10 @@ def previous_price_pairs(spark: SparkSession, base: str) -> DataFrame:
     return ops.previous_price_pairs(p.clean(), p.cal)
 
 
-def sql_daily_returns(spark: SparkSession, base: str) -> DataFrame:
-    """Returns of clean prices against the previous trading day, gaps not filled."""
-    return DatabasePath(spark, base).returns()
+def sql_daily_returns(spark: SparkSession, base: str, excluded: DataFrame | None = None) -> DataFrame:
+    """Returns of clean prices against the previous trading day, gaps not filled; ``excluded`` as in ``clean_prices``."""
+    p = DatabasePath(spark, base)
+    return p.returns() if excluded is None else p.returns_with(excluded)
 
 
 def return_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -430,9 +433,11 @@ FROM ret1 WHERE ret IS NOT NULL"""
 def _every_day_sql(rows: str, value: str, flag: str) -> str:
     return (
         "WITH" + DATABASE_PATH_CTE + f"""
-SELECT r.symbol, c.date, r.{value}
-FROM cal c LEFT JOIN {rows} r ON r.date = c.date
-WHERE c.{flag} = 1 AND c.date BETWEEN DATE '2015-01-01' AND DATE '2020-12-31'"""
+,
+wanted AS (SELECT date FROM cal WHERE {flag} = 1 AND y BETWEEN 2015 AND 2020)
+SELECT symbol, date, {value} FROM {rows} SEMI JOIN wanted USING (date)
+UNION ALL
+SELECT NULL, date, NULL FROM wanted ANTI JOIN {rows} USING (date)"""
     )
 
 

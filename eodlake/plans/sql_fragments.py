@@ -6,30 +6,39 @@ it with the Spark job checks the rewrites the jobs use.  Tables are read as
 views named after the tables.
 """
 
-# Calendar 2013-01-01 to 2021-12-31: trading = weekday and not a 'full' closure;
-# prev_trading_day by correlated lookup; eom = last trading day of the month.
+# Calendar 2013-01-01 to 2021-12-31.  `earlier` counts the trading days before a date, so the
+# trading day with that number is the previous one.
 CALENDAR_CTE = """
 days AS (
-  SELECT CAST(d AS DATE) AS date
+  SELECT CAST(t.d AS DATE) AS date, isodow(t.d) < 6 AND h.holiday_date IS NULL AS open
   FROM range(TIMESTAMP '2013-01-01', TIMESTAMP '2022-01-01', INTERVAL 1 DAY) t(d)
+  LEFT JOIN (SELECT DISTINCT holiday_date FROM market_holidays WHERE closure = 'full') h ON h.holiday_date = CAST(t.d AS DATE)
 ),
-cal0 AS (
-  SELECT date, CAST(year(date) AS INTEGER) AS y, CAST(month(date) AS INTEGER) AS m,
-         CAST(day(date) AS INTEGER) AS d, strftime(date, '%a') AS dow,
-         CASE WHEN isodow(date) <= 5 AND NOT EXISTS (
-                SELECT 1 FROM market_holidays h WHERE h.holiday_date = days.date AND h.closure = 'full')
-              THEN 1 ELSE 0 END AS trading
+counted AS (
+  SELECT date, open, count(*) FILTER (open) OVER (ORDER BY date) - CAST(open AS INTEGER) AS earlier,
+         max(date) FILTER (open) OVER (PARTITION BY date_trunc('month', date)) AS last_open
   FROM days
 ),
+sessions AS (SELECT date AS session, earlier + 1 AS number FROM counted WHERE open),
 cal AS (
-  SELECT c.date, c.y, c.m, c.d, c.dow, c.trading,
-         CASE WHEN c.date = (SELECT max(q.date) FROM cal0 q WHERE q.trading = 1 AND q.y = c.y AND q.m = c.m)
-              THEN 1 ELSE 0 END AS eom,
-         (SELECT max(p.date) FROM cal0 p WHERE p.trading = 1 AND p.date < c.date) AS prev_trading_day,
-         last_day(c.date) AS month_end
-  FROM cal0 c
+  SELECT date, CAST(year(date) AS INTEGER) AS y, CAST(month(date) AS INTEGER) AS m, CAST(day(date) AS INTEGER) AS d,
+         strftime(date, '%a') AS dow, CAST(open AS INTEGER) AS trading, CAST(date = last_open AS INTEGER) AS eom,
+         session AS prev_trading_day, last_day(date) AS month_end, earlier
+  FROM counted LEFT JOIN sessions ON number = earlier
 )"""
 
+
+def pairs_cte(name: str, prices: str) -> str:
+    """Each price with those of the same symbol one trading day earlier, matched by day numbers."""
+    return f"""
+{name} AS (
+  WITH placed AS (SELECT symbol, date, adj_close, earlier, trading FROM {prices} NATURAL JOIN (SELECT date, earlier, trading FROM cal)),
+  before AS (SELECT symbol, earlier + 1 AS earlier, date AS prev_date, adj_close AS prev_adj_close FROM placed WHERE trading = 1)
+  SELECT symbol, date, adj_close, prev_date, prev_adj_close, adj_close / nullif(prev_adj_close, 0) - 1 AS ret
+  FROM placed JOIN before USING (symbol, earlier)
+)"""
+
+
 # Prices of a window, NaN read as NULL, identical rows once.
 def price_window_cte(name: str, lo: str, hi: str) -> str:
     return f"""
@@ -57,11 +66,9 @@ compl AS (
 ),
 incompl AS (SELECT ticker, 'More than 1% missing' AS reason FROM compl WHERE pct_complete < 0.99),
 clean1 AS (SELECT * FROM win WHERE symbol NOT IN (SELECT ticker FROM incompl)),
-ret1 AS (
-  SELECT c.symbol, c.date, CASE WHEN p.adj_close = 0 THEN NULL ELSE c.adj_close / p.adj_close - 1 END AS ret
-  FROM clean1 c JOIN cal ON cal.date = c.date
-  JOIN clean1 p ON p.symbol = c.symbol AND p.date = cal.prev_trading_day
-),
+"""
+    + pairs_cte("ret1", "clean1")
+    + """,
 outl AS (SELECT DISTINCT symbol, 'Return higher than 100%' AS reason FROM ret1 WHERE ret > 1.0),
 excl AS (
   SELECT ticker AS symbol, reason FROM incompl
@@ -69,15 +76,10 @@ excl AS (
   SELECT symbol, reason FROM outl WHERE symbol NOT IN (SELECT ticker FROM incompl)
 ),
 clean AS (SELECT * FROM win WHERE symbol NOT IN (SELECT symbol FROM excl)),
-pairs AS (
-  SELECT c.symbol, c.date, c.adj_close, p.date AS prev_date, p.adj_close AS prev_adj_close
-  FROM clean c JOIN cal ON cal.date = c.date
-  JOIN clean p ON p.symbol = c.symbol AND p.date = cal.prev_trading_day
-),
-rets AS (
-  SELECT symbol, date, CASE WHEN prev_adj_close = 0 THEN NULL ELSE adj_close / prev_adj_close - 1 END AS ret
-  FROM pairs
-)"""
+"""
+    + pairs_cte("pairs", "clean")
+    + """,
+rets AS (SELECT symbol, date, ret FROM pairs)"""
 )
 
 

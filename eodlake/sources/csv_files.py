@@ -12,10 +12,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 
     Large exports stay split into one file per partition; ``single_file``
     coalesces to one task and is meant for small, report-sized outputs only.
-    Dates are written ISO formatted; NULL becomes an empty field.
+    Dates are written ISO formatted; NULL becomes an empty field; spaces around text stay.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    out.write.mode("errorifexists").options(header=True, dateFormat="yyyy-MM-dd", **spaces).csv(path)
     return path
 
 

@@ -17,9 +17,9 @@ FIELDS = ["ticker", "date", "open", "high", "low", "close", "adj_close", "volume
 PRICE_FIELDS = ["open", "high", "low", "close", "adj_close"]
 NUMBER_FIELDS = PRICE_FIELDS + ["volume"]
 
-# A plain decimal: optional sign, digits, optional point and fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# A plain decimal: optional sign, digits, optional point and fraction.  \z allows no line ending after it.
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 NULL_TOKEN = "null"
 
 # Quarantine reasons, in the order the checks are applied.
