@@ -42,3 +42,59 @@ def relative_performance(returns: DataFrame, benchmark: str) -> DataFrame:
     pa = F.product(F.lit(1.0) + F.col("ra")).over(w)
     pb = F.product(F.lit(1.0) + F.col("rb")).over(w)
     return pairs.select("symbol", "date", F.try_divide(pa, pb).alias("relative"))
+
+
+def calendar_returns(returns: DataFrame) -> DataFrame:
+    """``n_returns`` and compounded return per symbol and month, with the year's; NULL returns are left out."""
+    months = returns.groupBy("symbol", F.year("date").alias("y"), F.month("date").alias("m")).agg(
+        F.count("ret").alias("n_returns"), (F.product(1 + F.col("ret")) - 1).alias("month_ret")
+    )
+    year = F.product(1 + F.col("month_ret")).over(Window.partitionBy("symbol", "y")) - 1
+    return months.withColumn("year_ret", year)
+
+
+def drawdown_episodes(drawdowns: DataFrame, least: float = 1e-9) -> DataFrame:
+    """One row per unbroken run of a symbol's dates with a drawdown below ``-least``."""
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    numbered = drawdowns.select("symbol", "date", "drawdown", F.row_number().over(by_date).alias("day"), F.lead("date").over(by_date).alias("next"))
+    # Days under water less their own count stay the same within a run.
+    run = F.col("day") - F.row_number().over(by_date)
+    under = numbered.filter(F.col("drawdown") < -least).withColumn("run", run)
+    under = under.withColumn("depth", F.min("drawdown").over(Window.partitionBy("symbol", "run")))
+    low = F.col("drawdown") <= F.col("depth") + least
+    return (
+        under.groupBy("symbol", "run")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.min(F.when(low, F.col("date"))).alias("trough_date"),
+            F.max_by("next", "date").alias("recovery_date"),
+            F.min("drawdown").alias("depth"),
+            F.count("*").alias("n_days"),
+            (F.min(F.when(low, F.col("day"))) - F.min("day") + 1).cast("long").alias("days_to_trough"),
+        )
+        .drop("run")
+    )
+
+
+def rolling_risk(returns: DataFrame, width: int, benchmark: str, periods: float = 252.0) -> DataFrame:
+    """Deviation and beta over each day and the ``width - 1`` days before it.
+
+    ``returns`` has a row for every symbol and trading day.  The benchmark is one row per day.
+    """
+    bench = returns.filter(F.col("symbol") == benchmark).select("date", F.col("ret").alias("bench"))
+    paired = returns.join(F.broadcast(bench), "date", "left").withColumn("both", F.when(F.col("ret").isNotNull(), F.col("bench")))
+    by_date = Window.partitionBy("symbol").orderBy("date")
+    last = by_date.rowsBetween(1 - width, 0)
+    moving = F.min("both").over(last) < F.max("both").over(last)
+    return (
+        paired.select(
+            "symbol",
+            "date",
+            F.count("ret").over(last).alias("n_returns"),
+            (F.stddev_samp("ret").over(last) * F.sqrt(F.lit(periods))).alias("ann_stddev"),
+            F.when(moving, F.regr_slope("ret", "both").over(last)).alias("beta"),
+            F.row_number().over(by_date).alias("day"),
+        )
+        .filter(F.col("day") >= width)
+        .drop("day")
+    )

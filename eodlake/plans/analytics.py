@@ -60,6 +60,21 @@ def drawdown_series(spark: SparkSession, base: str) -> DataFrame:
     return series.drawdown_series(series.cumulative_series(_matrix(spark, base)))
 
 
+def calendar_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Each symbol's compounded return per calendar month, with that of the whole year beside it."""
+    return series.calendar_returns(_matrix(spark, base))
+
+
+def drawdown_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Every drawdown of each symbol: start, trough, recovery, depth and length."""
+    return series.drawdown_episodes(drawdown_series(spark, base))
+
+
+def rolling_risk(spark: SparkSession, base: str, width: int = 63, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Rolling annualized deviation of each symbol and its beta against the benchmark."""
+    return series.rolling_risk(_matrix(spark, base), width, benchmark)
+
+
 def relative_performance(spark: SparkSession, base: str, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
     """Running performance of each asset relative to the benchmark."""
     return series.relative_performance(_matrix(spark, base), benchmark)
@@ -188,3 +203,23 @@ pp AS (
 )
 SELECT symbol, date, CASE WHEN pb <> 0 THEN pa / pb END AS relative FROM pp"""
 )
+
+CALENDAR_RETURNS_SQL = (
+    "WITH" + DENSE_PATH_CTE + """,
+dated AS (SELECT symbol, CAST(year(date) AS INTEGER) AS y, CAST(month(date) AS INTEGER) AS m, ret FROM screened),
+years AS (SELECT symbol, y, product(1 + ret) - 1 AS year_ret FROM dated WHERE ret IS NOT NULL GROUP BY ALL)
+SELECT symbol, y, m, count(ret) AS n_returns,
+       CASE WHEN count(ret) > 0 THEN product(1 + ret) - 1 END AS month_ret, any_value(year_ret) AS year_ret
+FROM dated LEFT JOIN years USING (symbol, y) GROUP BY symbol, y, m"""
+)
+
+ROLLING_RISK_SQL = (
+    "WITH" + DENSE_PATH_CTE + """,
+nth AS (SELECT date, row_number() OVER (ORDER BY date) AS k FROM (SELECT DISTINCT date FROM screened)),
+own AS (SELECT s.symbol, s.date, k, s.ret, b.ret AS bench FROM screened s JOIN nth USING (date)
+        LEFT JOIN screened b ON b.date = s.date AND b.symbol = 'MKTTR')
+SELECT a.symbol, a.date, count(w.ret) AS n_returns, stddev_samp(w.ret) * sqrt(252) AS ann_stddev,
+       CASE WHEN min(w.bench) FILTER (w.ret IS NOT NULL) < max(w.bench) FILTER (w.ret IS NOT NULL) THEN regr_slope(w.ret, w.bench) END AS beta
+FROM own a JOIN own w ON w.symbol = a.symbol AND w.k BETWEEN a.k - 62 AND a.k
+WHERE a.k >= 63 GROUP BY a.symbol, a.date"""
+)

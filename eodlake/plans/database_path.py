@@ -15,10 +15,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eodlake.functions.columns import annualized_return, annualized_stddev, sharpe_ratio
+from eodlake.functions.columns import annualized_return, annualized_stddev, safe_ratio_minus_one, sharpe_ratio
 from eodlake.operators import calendar as calendar_ops
 from eodlake.operators import prices as ops
-from eodlake.plans.sql_fragments import CALENDAR_CTE, DATABASE_PATH_CTE, price_window_cte
+from eodlake.plans.sql_fragments import CALENDAR_CTE, DATABASE_PATH_CTE, pairs_cte, price_window_cte
 from eodlake.sources import snapshots
 from eodlake.sources.csv_files import write_csv
 from eodlake.sources.tables import MarketTables
@@ -167,6 +167,30 @@ def exclusion_list(spark: SparkSession, base: str) -> DataFrame:
     return DatabasePath(spark, base).stored_exclusions
 
 
+def exclusion_evidence(spark: SparkSession, base: str, prefix: str = "Return") -> DataFrame:
+    """Why symbols were excluded for reasons that start with ``prefix``: completeness, outliers and the largest return."""
+    p = DatabasePath(spark, base)
+    wanted = p.stored_exclusions.filter(F.col("reason").startswith(prefix)).select("symbol", "reason")
+    pairs = ops.previous_price_pairs(p.prices().join(wanted.select("symbol"), "symbol", "left_semi"), p.cal)
+    rated = pairs.withColumn("ret", safe_ratio_minus_one(F.col("adj_close"), F.col("prev_adj_close")))
+    # The smallest of these is the largest return, then the earliest date, then the lowest price.
+    order = F.struct((-F.col("ret")).alias("low"), "date", "adj_close", "prev_adj_close")
+    shown = rated.groupBy("symbol").agg(
+        F.count(F.when(F.col("ret") > 1.0, 1)).alias("n_outliers"), F.min(F.when(F.col("ret").isNotNull(), order)).alias("top")
+    )
+    complete = p.completeness().select(F.col("ticker").alias("symbol"), "pct_complete")
+    return wanted.join(complete, "symbol", "left").join(shown, "symbol", "left").select(
+        "symbol",
+        "reason",
+        "pct_complete",
+        F.coalesce("n_outliers", F.lit(0)).cast("long").alias("n_outliers"),
+        (-F.col("top.low")).alias("max_ret"),
+        F.col("top.date").alias("max_ret_date"),
+        "top.prev_adj_close",
+        "top.adj_close",
+    )
+
+
 def clean_prices(spark: SparkSession, base: str, excluded: DataFrame | None = None) -> DataFrame:
     """Window prices of stocks and indices without excluded symbols.
 
@@ -486,3 +510,12 @@ FROM {rows} GROUP BY symbol"""
 
 
 CLEAN_SYMBOL_SHARPE_SQL = "WITH" + DATABASE_PATH_CTE + annualized_sql("rets", 252)
+
+EXCLUSION_EVIDENCE_SQL = (
+    "WITH" + DATABASE_PATH_CTE + "," + pairs_cte("shown", "win") + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ret DESC NULLS LAST, date, adj_close) AS k FROM shown)
+SELECT e.symbol, e.reason, c.pct_complete, (SELECT count(*) FROM shown s WHERE s.symbol = e.symbol AND s.ret > 1) AS n_outliers,
+       r.ret AS max_ret, r.date AS max_ret_date, r.prev_adj_close, r.adj_close
+FROM excl e LEFT JOIN compl c ON c.ticker = e.symbol LEFT JOIN ranked r ON r.symbol = e.symbol AND r.k = 1 AND r.ret IS NOT NULL
+WHERE e.reason LIKE 'Return%'"""
+)

@@ -3,6 +3,7 @@
 import pytest
 
 from eodlake.plans import analytics as an
+from eodlake.plans import database_path as db
 from tests.oracle import compare
 
 STATS_COLUMNS = [
@@ -24,6 +25,9 @@ CASES = [
     (an.cumulative_return_series, an.CUMULATIVE_RETURN_SERIES_SQL, None),
     (an.drawdown_series, an.DRAWDOWN_SERIES_SQL, None),
     (an.relative_performance, an.RELATIVE_PERFORMANCE_SQL, None),
+    (an.calendar_returns, an.CALENDAR_RETURNS_SQL, None),
+    (an.rolling_risk, an.ROLLING_RISK_SQL, None),
+    (db.exclusion_evidence, db.EXCLUSION_EVIDENCE_SQL, None),
 ]
 
 

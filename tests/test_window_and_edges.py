@@ -7,6 +7,7 @@ import pytest
 
 from eodlake.functions.optimize import SINGULAR, bounded_min_variance, min_variance
 from eodlake.operators import calendar as calendar_ops
+from eodlake.operators.series import drawdown_episodes
 from eodlake.plans import analysis_path, database_path
 from eodlake.sources.csv_files import read_csv, write_csv
 from eodlake.sources.quote_lines import DATE_PATTERN, DECIMAL_PATTERN
@@ -55,3 +56,11 @@ def test_many_assets_get_weights():
     x = rng.normal(size=(900, 300))
     w, status = bounded_min_variance(x.mean(axis=0), np.cov(x.T), -1.0, "at_least", 0.0, 0.02)
     assert status == "ok" and abs(w.sum() - 1) < 1e-9 and w.min() >= 0 and w.max() <= 0.02
+
+
+def test_drawdown_episodes(spark):
+    depths = [0.0, -0.1, -0.3, -0.3, 0.0, -0.2, -0.1]
+    day = lambda k: dt.date(2020, 1, 1 + k)
+    rows = [("A", day(k), d) for k, d in enumerate(depths)] + [("B", day(0), 0.0)]
+    got = drawdown_episodes(spark.createDataFrame(rows, "symbol string, date date, drawdown double")).orderBy("start_date").collect()
+    assert [tuple(r) for r in got] == [("A", day(1), day(2), day(4), -0.3, 3, 2), ("A", day(5), day(5), None, -0.2, 2, 1)]
