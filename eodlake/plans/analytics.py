@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eodlake.operators import series, stats
 from eodlake.plans.analysis_path import DEFAULT_BENCHMARK, AnalysisPath
