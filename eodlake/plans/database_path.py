@@ -37,9 +37,11 @@ class DatabasePath:
         base: str,
         start: str = WINDOW_START,
         end: str = WINDOW_END,
+        quotes: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables = MarketTables(spark, base)
+        self.quotes = self.tables.quotes() if quotes is None else quotes
         self.start, self.end = start, end
         self.cal = calendar_ops.trading_calendar(self.tables.holidays(), *calendar_ops.covering(start, end))
         self._root = None
@@ -65,10 +67,10 @@ class DatabasePath:
         ).select("date")
 
     def prices(self) -> DataFrame:
-        return ops.price_window(self.tables.quotes(), self.tables.indices(), self.start, self.end)
+        return ops.price_window(self.quotes, self.tables.indices(), self.start, self.end)
 
     def completeness(self) -> DataFrame:
-        return ops.ticker_completeness(self.tables.quotes(), self.start, self.end, self.n_days)
+        return ops.ticker_completeness(self.quotes, self.start, self.end, self.n_days)
 
     def incomplete(self) -> DataFrame:
         return ops.incomplete_exclusions(self.completeness())

@@ -14,12 +14,13 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eodlake.functions import optimize
 from eodlake.operators import calendar as calendar_ops
 from eodlake.operators import portfolio as ops
+from eodlake.operators.calendar import session_days
 from eodlake.plans.database_path import annualized_table
 from eodlake.sources import snapshots
 from eodlake.sources.tables import MarketTables
@@ -30,13 +31,24 @@ SPEC_PARAMS = ["target_mode", "min_weight", "max_weight"]
 class PortfolioPath:
     """Lazily built frames of the portfolio path over one table folder."""
 
-    def __init__(self, spark: SparkSession, base: str, root: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base: str,
+        root: str | None = None,
+        specs: DataFrame | None = None,
+        members: DataFrame | None = None,
+        bounded: bool | None = None,
+    ):
+        """``specs`` and ``members`` take the place of the tables; ``bounded`` keeps only specs with or without bounds."""
         self.spark = spark
         # The panels and moments feed several consumers, so they are written
         # once (cutting lineage) and read back, like materialized views.
         self.root = root or snapshots.run_folder(spark, "portfolio")
         self.tables = MarketTables(spark, base)
-        self.specs = self.tables.specs()
+        self.specs = self.tables.specs() if specs is None else specs
+        self.given_members = self.tables.members() if members is None else members
+        self.bounded = bounded
         r = self.specs.agg(F.min("start_date").alias("lo"), F.max("end_date").alias("hi")).first()
         lo = dt.date.fromisoformat(calendar_ops.DEFAULT_LO)
         hi = dt.date.fromisoformat(calendar_ops.DEFAULT_HI)
@@ -49,12 +61,13 @@ class PortfolioPath:
 
     @cached_property
     def validation(self) -> DataFrame:
-        return ops.validate_specs(self.specs, self.tables.members(), self.tables.indices(), self.cal)
+        return ops.validate_specs(self.specs, self.given_members, self.tables.indices(), self.cal)
 
     @cached_property
     def valid_specs(self) -> DataFrame:
         ok = self.validation.where("valid").select("portfolio_id")
-        return self.specs.join(ok, "portfolio_id", "left_semi")
+        wanted = self.specs if self.bounded is None else self.specs.where(F.col("min_weight").isNotNull() == self.bounded)
+        return wanted.join(ok, "portfolio_id", "left_semi")
 
     @cached_property
     def spec_info(self) -> DataFrame:
@@ -70,8 +83,8 @@ class PortfolioPath:
 
     @cached_property
     def members(self) -> DataFrame:
-        m = self.tables.members().select("portfolio_id", F.col("ticker").alias("symbol")).distinct()
-        return m.join(self.valid_specs.select("portfolio_id"), "portfolio_id", "left_semi")
+        m = self.given_members.select("portfolio_id", F.col("ticker").alias("symbol")).distinct()
+        return m.join(self.spec_info.select("portfolio_id"), "portfolio_id", "left_semi")
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -128,10 +141,10 @@ class PortfolioPath:
             F.coalesce(F.col("target_return"), F.col("benchmark_mean")).alias("target"),
         )
 
-    def _weights(self, bounded: bool) -> DataFrame:
-        has_bounds = F.col("min_weight").isNotNull() & F.col("max_weight").isNotNull()
-        specs = self.spec_info.where(has_bounds if bounded else ~has_bounds).select("portfolio_id", *SPEC_PARAMS)
-        params = specs.join(self.targets().select("portfolio_id", "target"), "portfolio_id")
+    @cached_property
+    def weights(self) -> DataFrame:
+        """Weights of every valid spec, or one row with the reason; solved once and stored."""
+        params = self.spec_info.select("portfolio_id", *SPEC_PARAMS).join(self.targets().select("portfolio_id", "target"), "portfolio_id")
         problems = self.moments.join(params, "portfolio_id")
         solved = ops.solve_weights(problems)
         without = params.join(self.moments.select("portfolio_id").distinct(), "portfolio_id", "left_anti").select(
@@ -140,22 +153,32 @@ class PortfolioPath:
             F.lit(None).cast("double").alias("weight"),
             F.lit(optimize.NO_ASSETS).alias("status"),
         )
-        return solved.unionByName(without)
-
-    def unbounded_weights(self) -> DataFrame:
-        return self._weights(bounded=False)
-
-    def bounded_weights(self) -> DataFrame:
-        return self._weights(bounded=True)
+        return snapshots.write_snapshot(solved.unionByName(without), self.root, "weights")
 
     @cached_property
-    def weights(self) -> DataFrame:
-        return self.unbounded_weights().unionByName(self.bounded_weights())
-
-    def portfolio_returns(self, weights: DataFrame | None = None) -> DataFrame:
-        w = self.weights if weights is None else weights
+    def portfolio_returns(self) -> DataFrame:
+        """Held-out daily returns of every fitted portfolio, stored."""
         test = self.asset_returns.where("test").select("portfolio_id", "symbol", "date", "ret")
-        return ops.weighted_returns(w, test)
+        return snapshots.write_snapshot(ops.weighted_returns(self.weights, test), self.root, "portfolio_returns")
+
+    @cached_property
+    def periods(self) -> DataFrame:
+        """The calendar quarters of each spec's held-out days, with the target known when they begin."""
+        days = session_days(self.cal).withColumn("quarter", F.trunc("date", "quarter"))
+        held_out = F.explode(F.sequence(F.col("train_hi") + 1, F.col("hi_idx").cast("long"))).alias("idx")
+        periods = (
+            self.spec_info.select("portfolio_id", held_out)
+            .join(F.broadcast(days), "idx")
+            .groupBy("portfolio_id", "quarter")
+            .agg(F.min("date").alias("period_start"), F.min("idx").alias("first_idx"), F.count("*").alias("n_days"))
+        )
+        before = self.benchmark_returns().join(periods, "portfolio_id").where(F.col("idx") < F.col("first_idx"))
+        mean = before.groupBy("portfolio_id", "quarter").agg(F.avg("ret").alias("benchmark_mean"))
+        known = periods.join(mean, ["portfolio_id", "quarter"], "left").join(
+            self.spec_info.select("portfolio_id", "target_return", *SPEC_PARAMS), "portfolio_id"
+        )
+        target = F.coalesce("target_return", "benchmark_mean")
+        return snapshots.write_snapshot(known.withColumn("target", target), self.root, "periods")
 
 
 # -- queries -----------------------------------------------------------------
@@ -186,17 +209,17 @@ def benchmark_target_return(spark: SparkSession, base: str) -> DataFrame:
 
 def min_variance_weights(spark: SparkSession, base: str) -> DataFrame:
     """Minimum-variance weights of the unbounded portfolios, shorting allowed."""
-    return PortfolioPath(spark, base).unbounded_weights()
+    return PortfolioPath(spark, base, bounded=False).weights
 
 
 def long_only_weights(spark: SparkSession, base: str) -> DataFrame:
     """Minimum-variance weights of the bounded portfolios."""
-    return PortfolioPath(spark, base).bounded_weights()
+    return PortfolioPath(spark, base, bounded=True).weights
 
 
 def portfolio_returns(spark: SparkSession, base: str) -> DataFrame:
     """Held-out daily returns of each fitted portfolio."""
-    return PortfolioPath(spark, base).portfolio_returns()
+    return PortfolioPath(spark, base).portfolio_returns
 
 
 def _series(p: PortfolioPath, port: DataFrame) -> DataFrame:
@@ -210,7 +233,7 @@ def _series(p: PortfolioPath, port: DataFrame) -> DataFrame:
 def backtest_cumulative_series(spark: SparkSession, base: str) -> DataFrame:
     """Running compounded return of each portfolio and its benchmark over held-out days."""
     p = PortfolioPath(spark, base)
-    port = p.portfolio_returns()
+    port = p.portfolio_returns
     with_returns = port.select("portfolio_id").distinct()
     s = _series(p, port).join(with_returns, "portfolio_id", "left_semi")
     return ops.running_wealth(s, ["portfolio_id", "series"])
@@ -227,17 +250,14 @@ def portfolio_backtests(spark: SparkSession, base: str, root: str | None = None)
     Writes the rejected specs, the weights and the held-out portfolio returns
     as snapshots, and computes the report from the written tables.
     """
-    p = PortfolioPath(spark, base)
-    root = root or snapshots.run_folder(spark, "portfolio_backtests")
-    snapshots.write_snapshot(p.validation.where(~F.col("valid")), root, "rejected_specs")
-    weights = snapshots.write_snapshot(p.weights, root, "weights")
-    port = snapshots.write_snapshot(p.portfolio_returns(weights), root, "portfolio_returns")
-    status = weights.groupBy("portfolio_id").agg(F.first("status").alias("status"))
+    p = PortfolioPath(spark, base, root)
+    snapshots.write_snapshot(p.validation.where(~F.col("valid")), p.root, "rejected_specs")
+    status = p.weights.groupBy("portfolio_id").agg(F.first("status").alias("status"))
     series = ["portfolio", "benchmark"]
     frame = p.spec_info.select("portfolio_id").join(status, "portfolio_id", "left").select(
         "portfolio_id", "status", F.explode(F.array(*[F.lit(s) for s in series])).alias("series")
     )
-    stats = annualized_table(_series(p, port), ["portfolio_id", "series"], 252.0)
+    stats = annualized_table(_series(p, p.portfolio_returns), ["portfolio_id", "series"], 252.0)
     out = frame.join(stats, ["portfolio_id", "series"], "left")
     return out.select(
         "portfolio_id",
@@ -250,13 +270,55 @@ def portfolio_backtests(spark: SparkSession, base: str, root: str | None = None)
     )
 
 
+def walk_forward_backtests(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Quarterly refits: weights fitted on all earlier returns, held for the quarter, against the benchmark.
+
+    Writes the weights of every portfolio, period and symbol.  Returns are compounded over the
+    period's days that have one, and NULL if none has.
+    """
+    p = PortfolioPath(spark, base, root)
+    returns = p.asset_returns.select("portfolio_id", "symbol", "idx", "ret")
+    period = ["portfolio_id", "period_start"]
+    weights = snapshots.write_snapshot(
+        ops.refit_weights(returns, p.periods.select(*period, "first_idx", "target", *SPEC_PARAMS)), p.root, "period_weights"
+    )
+    quarters = p.periods.select(*period, "quarter")
+    in_period = lambda rows: rows.where("test").withColumn("quarter", F.trunc("date", "quarter")).join(quarters, ["portfolio_id", "quarter"])
+    compounded = F.product(F.lit(1.0) + F.col("ret")) - 1
+    held = ops.weighted_returns(weights, in_period(p.asset_returns), tuple(period)).groupBy(*period).agg(compounded.alias("portfolio_return"))
+    bench = in_period(p.benchmark_returns()).groupBy(*period).agg(compounded.alias("benchmark_return"))
+    status = weights.select(*period, "status").distinct()
+    out = p.periods.select(*period, "n_days").join(status, period).join(held, period, "left").join(bench, period, "left")
+    return out.select(*period, "n_days", "status", "portfolio_return", "benchmark_return")
+
+
+def turnover_between_specs(spark: SparkSession, base: str) -> DataFrame:
+    """Weight changes and turnover between the successive fitted versions of each portfolio.
+
+    Version 0 is the spec; its revisions follow by the time they were made.  A revision keeps the
+    benchmark and the members.  All versions are fitted together, as specs of their own ids.
+    """
+    t = MarketTables(spark, base)
+    settings = [*ops.WINDOW, "holdout_days", "target_mode", "target_return", "min_weight", "max_weight"]
+    made = Window.partitionBy("portfolio_id").orderBy("created_at", "revision_id")
+    revised = t.revisions().withColumn("version", F.row_number().over(made)).join(t.specs().select("portfolio_id", "benchmark"), "portfolio_id")
+    first = t.specs().withColumn("revision_id", F.col("portfolio_id")).withColumn("version", F.lit(0))
+    columns = ["portfolio_id", "revision_id", "version", "benchmark", *settings]
+    root = snapshots.run_folder(spark, "turnover")
+    versions = snapshots.write_snapshot(first.select(columns).unionByName(revised.select(columns)), root, "versions")
+    as_spec = F.col("revision_id").alias("portfolio_id")
+    members = t.members().distinct().join(versions, "portfolio_id").select(as_spec, "ticker")
+    p = PortfolioPath(spark, base, root, specs=versions.select(as_spec, "benchmark", *settings), members=members)
+    fitted = p.weights.where(F.col("status") == optimize.OK).withColumnRenamed("portfolio_id", "revision_id")
+    weights = fitted.join(versions.select("revision_id", "portfolio_id", "version"), "revision_id")
+    return ops.weight_changes(weights.select("portfolio_id", "version", "symbol", "weight"))
+
+
 def efficient_frontier(spark: SparkSession, base: str, k: int = 21) -> DataFrame:
     """Minimum deviation over a grid of return targets for each unbounded portfolio."""
-    p = PortfolioPath(spark, base)
-    unbounded = p.spec_info.where(F.col("min_weight").isNull() & F.col("max_weight").isNull()).select("portfolio_id")
-    m = p.moments.join(unbounded, "portfolio_id", "left_semi")
-    traced = ops.efficient_frontier(m, k)
-    without = unbounded.join(m.select("portfolio_id").distinct(), "portfolio_id", "left_anti").select(
+    p = PortfolioPath(spark, base, bounded=False)
+    traced = ops.efficient_frontier(p.moments, k)
+    without = p.spec_info.select("portfolio_id").join(p.moments.select("portfolio_id").distinct(), "portfolio_id", "left_anti").select(
         "portfolio_id",
         F.lit(0).alias("k"),
         F.lit(None).cast("double").alias("target"),

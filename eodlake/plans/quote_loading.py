@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eodlake.operators.prices import without_symbols
 from eodlake.operators.quotes import apply_winners, latest_per_key
+from eodlake.plans.database_path import WINDOW_START, DatabasePath
+from eodlake.plans.sql_fragments import database_path_cte
 from eodlake.sources import snapshots
 from eodlake.sources.quote_lines import classify_lines, quarantined, valid_quotes
 from eodlake.sources.tables import MarketTables
@@ -36,6 +39,22 @@ def load_quote_files(spark: SparkSession, base: str, root: str | None = None) ->
     return snapshots.write_snapshot(apply_winners(t.quotes(), winners), root, "eod_quotes")
 
 
+def refresh_returns_from_files(
+    spark: SparkSession, base: str, lo: str = WINDOW_START, hi: str = "2021-12-31", root: str | None = None
+) -> DataFrame:
+    """Daily returns brought up to date with the landed vendor files, for the window ``[lo, hi]``.
+
+    Loads the files into the quote table, judges every symbol again on the merged quotes, and
+    writes the exclusion list, the clean prices and then their returns.  Each table is a new
+    complete version under ``root``; the same files give the same tables again.
+    """
+    root = root or snapshots.run_folder(spark, "refresh_returns")
+    p = DatabasePath(spark, base, lo, hi, quotes=load_quote_files(spark, base, root))
+    excluded = snapshots.write_snapshot(p.exclusions(), root, "exclusions")
+    snapshots.write_snapshot(without_symbols(p.first_clean, excluded), root, "clean_prices")
+    return snapshots.write_snapshot(without_symbols(p.first_returns, excluded), root, "daily_returns")
+
+
 # -- the same results restated in DuckDB SQL, for tests -------------------
 
 _CLASSIFIED = r"""
@@ -98,3 +117,5 @@ FROM eod_quotes q WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.ticker = q.ticker AN
 UNION ALL
 SELECT ticker, date, open, high, low, close, adj_close, volume, landed_at FROM w"""
 )
+
+REFRESH_RETURNS_SQL = f"WITH merged AS ({LOAD_QUOTE_FILES_SQL}), {database_path_cte('2015-01-01', '2021-12-31', 'merged')} SELECT * FROM rets"

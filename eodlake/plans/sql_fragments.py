@@ -40,35 +40,34 @@ def pairs_cte(name: str, prices: str) -> str:
 
 
 # Prices of a window, NaN read as NULL, identical rows once.
-def price_window_cte(name: str, lo: str, hi: str) -> str:
+def price_window_cte(name: str, lo: str, hi: str, quotes: str = "eod_quotes") -> str:
     return f"""
 {name} AS (
   SELECT symbol, date, CASE WHEN isnan(adj_close) THEN NULL ELSE CAST(adj_close AS DOUBLE) END AS adj_close
   FROM eod_indices WHERE date BETWEEN DATE '{lo}' AND DATE '{hi}'
   UNION
   SELECT ticker, date, CASE WHEN isnan(adj_close) THEN NULL ELSE CAST(adj_close AS DOUBLE) END
-  FROM eod_quotes WHERE date BETWEEN DATE '{lo}' AND DATE '{hi}'
+  FROM {quotes} WHERE date BETWEEN DATE '{lo}' AND DATE '{hi}'
 )"""
 
 
-# The database path over 2015-01-01 .. 2020-12-31: window, incomplete tickers,
-# returns without them by a three-way self-join, outliers, the keyed list,
-# clean prices and returns.
-DATABASE_PATH_CTE = (
-    CALENDAR_CTE
-    + ","
-    + price_window_cte("win", "2015-01-01", "2020-12-31")
-    + """,
-ndays AS (SELECT count(*) AS n FROM cal WHERE trading = 1 AND date BETWEEN DATE '2015-01-01' AND DATE '2020-12-31'),
+def database_path_cte(lo: str = "2015-01-01", hi: str = "2020-12-31", quotes: str = "eod_quotes") -> str:
+    """The database path over a window: incomplete tickers, returns without them, outliers, the keyed list, clean prices and returns."""
+    return (
+        CALENDAR_CTE
+        + ","
+        + price_window_cte("win", lo, hi, quotes)
+        + f""",
+ndays AS (SELECT count(*) AS n FROM cal WHERE trading = 1 AND date BETWEEN DATE '{lo}' AND DATE '{hi}'),
 compl AS (
   SELECT ticker, count(*) AS price_count, count(*) / (SELECT n FROM ndays) AS pct_complete
-  FROM eod_quotes WHERE date BETWEEN DATE '2015-01-01' AND DATE '2020-12-31' GROUP BY ticker
+  FROM {quotes} WHERE date BETWEEN DATE '{lo}' AND DATE '{hi}' GROUP BY ticker
 ),
 incompl AS (SELECT ticker, 'More than 1% missing' AS reason FROM compl WHERE pct_complete < 0.99),
 clean1 AS (SELECT * FROM win WHERE symbol NOT IN (SELECT ticker FROM incompl)),
 """
-    + pairs_cte("ret1", "clean1")
-    + """,
+        + pairs_cte("ret1", "clean1")
+        + """,
 outl AS (SELECT DISTINCT symbol, 'Return higher than 100%' AS reason FROM ret1 WHERE ret > 1.0),
 excl AS (
   SELECT ticker AS symbol, reason FROM incompl
@@ -77,10 +76,13 @@ excl AS (
 ),
 clean AS (SELECT * FROM win WHERE symbol NOT IN (SELECT symbol FROM excl)),
 """
-    + pairs_cte("pairs", "clean")
-    + """,
+        + pairs_cte("pairs", "clean")
+        + """,
 rets AS (SELECT symbol, date, ret FROM pairs)"""
-)
+    )
+
+
+DATABASE_PATH_CTE = database_path_cte()
 
 
 def dense_path_cte(kind: str = "trading", start: str = "2015-01-01", end: str = "2020-12-31") -> str:

@@ -18,6 +18,7 @@ HOLIDAYS = "market_holidays"
 QUOTE_LINES = "quote_file_lines"
 SPECS = "portfolio_specs"
 MEMBERS = "portfolio_members"
+REVISIONS = "portfolio_revisions"
 
 
 def table_path(base: str, name: str) -> str:
@@ -65,6 +66,9 @@ class MarketTables:
     def members(self) -> DataFrame:
         return read_table(self.spark, self.base, MEMBERS)
 
+    def revisions(self) -> DataFrame:
+        return read_table(self.spark, self.base, REVISIONS)
+
 
 def register_views(spark: SparkSession, base: str, names: tuple[str, ...] = (QUOTES, INDICES, HOLIDAYS, QUOTE_LINES, SPECS, MEMBERS)) -> None:
     """Register each table of a folder as a temporary view named after it, for SQL."""

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from eodlake.functions import optimize
+from eodlake.operators import portfolio as ops
 from eodlake.plans import portfolio_path as pp
 from eodlake.plans.analysis_path import AnalysisPath
 from tests.oracle import compare
@@ -148,7 +149,7 @@ def test_portfolio_returns_match_brute_force(path):
     for r in p.weights.collect():
         if r["status"] == optimize.OK:
             weights.setdefault(r["portfolio_id"], {})[r["symbol"]] = r["weight"]
-    got = {(r["portfolio_id"], r["date"]): r["ret"] for r in p.portfolio_returns().collect()}
+    got = {(r["portfolio_id"], r["date"]): r["ret"] for r in p.portfolio_returns.collect()}
     expected = {}
     for pid, w in weights.items():
         _, _, pnl, _, test = brute_moments(specs[pid], members.get(pid, set()), panel)
@@ -232,3 +233,59 @@ def test_bounded_solver_against_grid_search():
                     if u @ v >= t:
                         best = min(best, v @ V @ v)
         assert w @ V @ w <= best + 1e-12
+
+
+def test_quarterly_refits_match_brute_force(path, spark):
+    p, specs, valid, members, panel = path
+    got = {(r.portfolio_id, r.period_start): r for r in pp.walk_forward_backtests(spark, p.tables.base).collect()}
+    first = {r.portfolio_id: r.status for r in p.weights.collect()}
+    compound = lambda values: math.prod(1 + v for v in values if v is not None) - 1 if any(v is not None for v in values) else None
+    n_periods = 0
+    for pid in valid:
+        spec = specs[pid]
+        pnl = panel(spec["start_date"], spec["end_date"])
+        bench = pnl.get(spec["benchmark"], {})
+        assets, _, _, train, test = brute_moments(spec, members.get(pid, set()), panel)
+        quarters = {}
+        for d in test or sorted(bench)[-spec["holdout_days"] :]:
+            quarters.setdefault((d.year, (d.month - 1) // 3), []).append(d)
+        for k, days in enumerate(quarters.values()):
+            n_periods += 1
+            row = got[pid, days[0]]
+            assert row.n_days == len(days) and (k > 0 or row.status == first[pid])
+            assert row.benchmark_return == pytest.approx(compound([bench.get(d) for d in days]), rel=1e-9, abs=1e-9)
+            if row.status != "ok":
+                assert row.portfolio_return is None
+                continue
+            x = np.array([[pnl[a][d] for a in assets] for d in train + test if d < days[0] and all(pnl[a][d] is not None for a in assets)])
+            known = [v for d, v in bench.items() if d < days[0] and v is not None]
+            target = np.mean(known) if spec["target_return"] is None else spec["target_return"]
+            problem = x.mean(axis=0), np.cov(x, rowvar=False), target, spec["target_mode"]
+            bounds = spec["min_weight"], spec["max_weight"]
+            w, status = optimize.min_variance(*problem) if bounds[0] is None else optimize.bounded_min_variance(*problem, *bounds)
+            daily = [None if any(pnl[a][d] is None for a in assets) else float(w @ [pnl[a][d] for a in assets]) for d in days]
+            assert status == "ok" and row.portfolio_return == pytest.approx(compound(daily), rel=1e-9, abs=1e-9)
+    assert len(got) == n_periods
+
+
+def test_weight_changes(spark):
+    weights = [(1, 0, "A", 0.5), (1, 0, "B", 0.5), (1, 2, "B", 0.25), (1, 2, "C", 0.75), (1, 3, "B", 0.25), (1, 3, "C", 0.75), (2, 1, "A", 1.0)]
+    found = ops.weight_changes(spark.createDataFrame(weights, "portfolio_id long, version int, symbol string, weight double"))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 2, 0, "A", 0.5, 0.0, -0.5, 0.75),
+        (1, 2, 0, "B", 0.5, 0.25, -0.25, 0.75),
+        (1, 2, 0, "C", 0.0, 0.75, 0.75, 0.75),
+        (1, 3, 2, "B", 0.25, 0.25, 0.0, 0.0),
+        (1, 3, 2, "C", 0.75, 0.75, 0.0, 0.0),
+    ]
+
+
+def test_turnover_between_versions(spark, sf001):
+    by_comparison = {}
+    for r in pp.turnover_between_specs(spark, sf001).collect():
+        by_comparison.setdefault((r.portfolio_id, r.version), []).append(r)
+    assert by_comparison
+    for rows in by_comparison.values():
+        assert sum(r.change for r in rows) == pytest.approx(0, abs=1e-9)
+        assert all(r.turnover == pytest.approx(sum(abs(x.change) for x in rows) / 2, abs=1e-12) and r.previous_version < r.version for r in rows)
+        assert sum(r.new_weight for r in rows) == pytest.approx(1) == pytest.approx(sum(r.old_weight for r in rows))
