@@ -19,31 +19,43 @@ from eodlake.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without any letter go."""
-    return identify_language(docs, learn_profiles(docs)).filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Keep documents whose language can be told; texts without any letter go.
+
+    Where no document has a ``lang`` to learn from, none is rejected.
+    """
+    profiles = learn_profiles(docs)
+    if not profiles.languages:
+        return docs
+    return identify_language(docs, profiles).filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates (five-word shingles, 80 per cent)."""
-    groups = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(groups, "doc_id").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates (five-word shingles, 80 per cent).
+
+    Of rows that repeat an id one stays.  Rows without an id cannot be named in a group and go.
+    """
+    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents of which at least one word in twenty lies in a benchmark passage."""
+    """Drop documents of which at least one word in twenty lies in a benchmark passage.
+
+    Only the ids of these travel to the join; rows without an id stay.
+    """
     judged = judge_contamination(find_benchmark_passages(docs, read_table(spark, tables, "benchmark")))
-    return docs.join(judged.filter("not contaminated").select("doc_id"), "doc_id").select(docs.columns)
+    return docs.join(judged.filter("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Put a mark in place of every secret; ``n_chars`` follows."""
+    """Put a mark in place of every secret; ``n_chars`` follows.  No document goes; a NULL text stays NULL."""
     clean = find_secrets(docs).withColumn("text", redact(F.col("text"), F.col("secrets")))
     changed = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", changed.cast("long")).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Add the piece ids of every text."""
+    """Add the piece ids of every text; a NULL or empty text has none."""
     return encode_texts(docs, load_pieces())
 
 
