@@ -44,6 +44,8 @@ SITE_WORDS = frozenset(
     " navigation newsletter notice notices popup promo related reply respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+# These hold the text itself; their classes tell what else stands in or beside them, as in "has-sidebar".
+TEXT_ELEMENTS = ARTICLE_ELEMENTS | {"html", "body"}
 
 
 def page_blocks(page: str) -> list[tuple[str, bool]]:
@@ -92,9 +94,11 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
                         break
                     if stack[k][0] in BLOCKS:
                         break
-            words = {w for x in MARKS.findall(m[4]) for w in re.split(r"[^a-z]+", x.lower())} if m[4] else ()
+            marked = m[4] and name not in TEXT_ELEMENTS
+            words = {w for x in MARKS.findall(m[4]) for w in re.split(r"[^a-z]+", x.lower())} if marked else ()
             site = name in SITE_ELEMENTS or (name == "header" and not state[1]) or not SITE_WORDS.isdisjoint(words)
-            stack.append((name, state[0] or site, state[1] or name in ARTICLE_ELEMENTS))
+            # A page has one main element, so a part around it is no menu or advert, whatever its class.
+            stack.append((name, (state[0] and name != "main") or site, state[1] or name in ARTICLE_ELEMENTS))
             count[name] += 1
         state = stack[-1][1:] if stack else (False, False)
     text.append(page[at:])
