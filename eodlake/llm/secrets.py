@@ -23,10 +23,17 @@ SHORTEST_ASSIGNED = 6
 # Strings of at least a window's length with a letter and a digit.
 KEY_LIKE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{24,}"
 WINDOW = 24
-# Character classes, narrowest first: pattern, characters, least entropy in bits per character of a random window.
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+# Character classes, narrowest first, with the least entropy in bits per character of a random window.  Of random
+# windows over the class's own characters, 2 in 100 have less; only strings with signs need more, as paths and
+# names of several words come near to random ones.
 CLASSES = (
-    (r"^[0-9a-f]+$", "0123456789abcdef", 3.1),
-    (r"^[A-Za-z0-9+/_=-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 4.1),
+    (r"^([0-9a-f]+|[0-9A-F]+)$", 3.1),
+    (r"^[0-9A-Fa-f]+$", 3.25),
+    (r"^([A-Z2-7]+|[a-z2-7]+)$", 3.6),
+    (r"^([A-Z0-9]+|[a-z0-9]+)$", 3.65),
+    (r"^[A-Za-z0-9]+$", 3.9),
+    (r"^[A-Za-z0-9+/_=-]+$", 4.1),
 )
 # Strings that look random but are no secrets: record ids, checksums, placeholders.
 ALLOWED = (
@@ -96,11 +103,19 @@ def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column
 
 
 def looks_random(value: Column) -> Column:
-    """Whether a window over ``value`` has the entropy of a random string of its narrowest character class."""
-    judged = F.lit(False)
-    for pattern, alphabet, least in reversed(CLASSES):
-        judged = F.when(value.rlike(pattern), window_entropy(value, alphabet) >= least).otherwise(judged)
-    return judged & ~value.rlike(ALLOWED)
+    """Whether ``value``, or a part of it between signs, has a window with the entropy of a random string of its narrowest class.
+
+    Parts are judged too, so that a prefix or padding does not put a key into a wider class.
+    """
+
+    def random(part: Column) -> Column:
+        least = F.lit(None).cast("double")
+        for pattern, bits in reversed(CLASSES):
+            least = F.when(part.rlike(pattern), bits).otherwise(least)
+        return window_entropy(part, ALPHABET) >= least
+
+    parts = F.filter(F.split(value, "[+/_=-]+"), lambda p: (F.length(p) >= WINDOW) & p.rlike("[0-9]") & p.rlike("[A-Za-z]"))
+    return F.exists(F.array_distinct(F.concat(F.array(value), parts)), random) & ~value.rlike(ALLOWED)
 
 
 def find_secrets(documents: DataFrame, text_col: str = "text") -> DataFrame:
