@@ -1,7 +1,8 @@
 """Remove passages that repeat across a corpus, by runs of consecutive sentences.
 
 Every run of three consecutive sentences is hashed, and so is any shorter run with many
-words.  Equal hashes meet across all documents.  The first occurrence, by document
+words.  Where three sentences have few words, as in lists and verse, the run goes on until it
+has enough.  Equal hashes meet across all documents.  The first occurrence, by document
 id and place, stays; sentences covered by any other occurrence are removed.
 """
 
@@ -19,32 +20,67 @@ from eodlake.llm.textarrays import BASE, INVERSE, NOT_SPACE, mix, powers, text_b
 from eodlake.sources.tables import read_table
 
 SENTENCES = 3
-# Fewest words of a run of three, two and one sentences.
+# Fewest words of a run of three or more, two and one sentences.
 LEAST_WORDS = {3: 15, 2: 25, 1: 30}
 SPAN = np.dtype([("key", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("size", "<i4")])
 
 ENDS_SENTENCE = np.zeros(256, dtype=bool)
 ENDS_SENTENCE[[ord(c) for c in ".!?"]] = True
+WIDE_STOPS = [c.encode() for c in "。！？｡"]
+
+
+def after_wide_stops(data: np.ndarray) -> np.ndarray:
+    """Whether a full stop, question or exclamation mark of East Asian scripts ends before each place, and before the end."""
+    found = np.zeros(len(data) + 1, bool)
+    for a, b, c in WIDE_STOPS:
+        found[3:] |= (data[:-2] == a) & (data[1:-1] == b) & (data[2:] == c)
+    return found
+
+
+def unspaced_words(data: np.ndarray) -> np.ndarray:
+    """At each byte, four times the words that end there in scripts without spaces between words.
+
+    Two Chinese or Japanese letters count as a word, and so do four Thai, Lao, Khmer or Burmese ones.
+    """
+    quarters = np.zeros(len(data), np.int64)
+    quarters[(data >= 0xE3) & (data <= 0xE9)] = 2
+    lead, second = data[:-1], data[1:]
+    thai = (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    quarters[:-1][thai | (lead == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])] = 1
+    return quarters
 
 
 def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """``(first byte, row, hash, words)`` of each sentence.
 
     A sentence ends with a word that ends in a full stop, question or exclamation mark, at a
-    line feed, or with its text.  Its hash leaves out case and white space.
+    line feed, or with its text.  The wide stops of East Asian scripts end one without white
+    space after them.  The hash leaves out case and white space.
     """
     start = word_starts(data, offsets, NOT_SPACE)
+    unspaced = len(data) > 2 and bool((data >= 0xE0).any())
+    if unspaced:
+        closed = after_wide_stops(data)
+        # Of several stops in a row the last one ends the sentence.
+        cut = np.flatnonzero(closed[:-1] & NOT_SPACE[data])
+        cut = cut[~closed[np.minimum(cut + 3, len(data))]]
+        start = np.union1d(start, cut)
     row, word = words(data, offsets, NOT_SPACE, start)
     if len(start) == 0:
         return start, row, word, row
     # The last byte of a word stands before white space or the next row.
     gaps = np.flatnonzero(~NOT_SPACE[data])
     end = np.minimum(np.append(gaps, len(data))[np.searchsorted(gaps, start)], offsets[row + 1])
+    end = np.minimum(end, np.append(start[1:], len(data)))
     lines = np.cumsum(data == 10)
     new = np.ones(len(start), bool)
     new[1:] = ENDS_SENTENCE[data[end[:-1] - 1]] | (lines[start[1:]] > lines[start[:-1]]) | (row[1:] > row[:-1])
+    if unspaced:
+        new[1:] |= closed[end[:-1]]
     first = np.flatnonzero(new)
     n = np.diff(first, append=len(start))
+    if unspaced:
+        n = np.maximum(n, np.add.reduceat(unspaced_words(data), start[first]) // 4)
     h = np.add.reduceat(word * powers(BASE, len(word)), first) * powers(INVERSE, len(word))[first]
     return start[first], row[first], mix(h), n
 
@@ -66,6 +102,31 @@ def _spans(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
             out = np.empty(len(keep), SPAN)
             out["key"], out["doc"], out["at"], out["size"] = key[keep], ids[first + row[keep]], at[keep], k
             yield out
+        yield from _long_runs(row, h, n, at, ids[first:])
+
+
+def _long_runs(row: np.ndarray, h: np.ndarray, n: np.ndarray, at: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
+    """The shortest runs with enough words from and up to each sentence, where that takes more than ``SENTENCES``.
+
+    Together they cover every sentence of a passage, so that neither its begin nor its end is left over.
+    """
+    if len(row) == 0:
+        return
+    ends = np.cumsum(n)
+    before, every = ends - n, np.arange(len(row))
+    last = np.searchsorted(ends, before + LEAST_WORDS[SENTENCES])
+    first = np.searchsorted(before, ends - LEAST_WORDS[SENTENCES], side="right") - 1
+    ahead = np.flatnonzero((last < len(row)) & (last - every >= SENTENCES))
+    back = np.flatnonzero((first >= 0) & (every - first >= SENTENCES))
+    both = np.unique(np.concatenate([ahead * len(row) + last[ahead], first[back] * len(row) + back]))
+    begin, end = both // len(row), both % len(row)
+    inside = row[begin] == row[end]
+    begin, end = begin[inside], end[inside]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(h * powers(BASE, len(h)), dtype=np.uint64)])
+    out = np.empty(len(begin), SPAN)
+    out["doc"], out["at"], out["size"] = ids[row[begin]], at[begin], end + 1 - begin
+    out["key"] = mix((sums[end + 1] - sums[begin]) * powers(INVERSE, len(h))[begin] + out["size"].astype(np.uint64))
+    yield out
 
 
 def _repeats(records: np.ndarray) -> dict[str, np.ndarray]:

@@ -89,6 +89,19 @@ def test_repeated_passages(spark):
     assert len(got) == len(texts)
 
 
+def test_repeated_passages_of_short_sentences(spark):
+    # Made up lists, verse and text without spaces between words.
+    verse = "\n".join(f"Line {i} of verse" for i in range(15))
+    chinese = "".join(f"這是第{chr(0x4E00 + i)}個句子它會在別處再次出現。" for i in range(5))
+    thai = "นี่คือข้อความที่แต่งขึ้นและจะปรากฏซ้ำอีกครั้งในเอกสารอื่น" * 3
+    texts = [f"Alpha.\n{verse}\nEnd.", f"Beta.\n{verse}\nStop.", f"甲。{chinese}乙。", f"丙！{chinese}丁？！", thai, thai, "See you. Yes. No. Thanks.", "See you. Yes. No. Thanks."]
+    ending = " ".join(["A made up sentence of many words stands before the short ones at the end of this passage."] + [f"Short {i}." for i in range(7)])
+    texts += [f"Gamma. {ending} Other.", f"Delta. {ending} Another."]
+    got = {r.doc_id // 7: r.text for r in remove_repeated_passages(documents(spark, texts)).collect()}
+    assert [got[i] for i in (0, 2, 4, 6, 7, 8)] == [texts[i] for i in (0, 2, 4, 6, 7, 8)]
+    assert (got[1], got[3], got[5], got[9]) == ("Beta.\nStop.", "丙！丁？！", "", "Delta. Another.")
+
+
 def test_empty_tables(spark):
     none = documents(spark, ["x"]).filter("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
