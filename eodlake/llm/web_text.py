@@ -4,7 +4,8 @@ A page is cut into text blocks.  Menus, adverts, forms and the like are dropped
 their element or class, and blocks inside an article are kept.  All other blocks are
 judged by comparison: the pages of a host are put in order of their URL paths, the
 lines of neighbouring pages are aligned by their longest common subsequence, and an
-unmarked block that both pages share belongs to the site, not to the page.
+unmarked block that both pages share belongs to the site, not to the page.  Copies and near
+copies of a page share its text too, so each is compared with the pages before and after them.
 """
 
 from __future__ import annotations
@@ -46,6 +47,11 @@ SITE_WORDS = frozenset(
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 # These hold the text itself; their classes tell what else stands in or beside them, as in "has-sidebar".
 TEXT_ELEMENTS = ARTICLE_ELEMENTS | {"html", "body"}
+# Of two near copies, one shares at least this part of its text with the other.
+COPY_SHARE = 0.75
+PAGE_LINES = ("id", "lines", "kept", "sizes")
+# Pages in order are searched for the ends of rows of copies in blocks of two to this power.
+BLOCK_BITS = 12
 
 
 def page_blocks(page: str) -> list[tuple[str, bool]]:
@@ -134,34 +140,48 @@ def shared_lines(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
 
 
 def _parse(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
-    """Each page's blocks: hashes and article marks, or the URL and the packed text."""
+    """Each page's blocks: hashes, article marks and bytes, or the URL and the packed text."""
     for batch in batches:
-        first, second = [], []
+        first, second, third = [], [], []
         for page in batch.column(batch.num_columns - 1):
             blocks = page_blocks(page.as_py() or "")
             if with_text:
                 first.append(zlib.compress("\n".join(line for line, _ in blocks).encode("utf-8", "surrogatepass"), 1))
             else:
-                first.append([xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - 2**63 for line, _ in blocks])
+                data = [line.encode("utf-8", "surrogatepass") for line, _ in blocks]
+                first.append([xxhash.xxh3_64_intdigest(line) - 2**63 for line in data])
                 second.append([kept for _, kept in blocks])
+                third.append([len(line) for line in data])
         if with_text:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(first, pa.binary())], names=["id", "url", "body"])
         else:
-            columns = [batch.column(0), pa.array(first, pa.list_(pa.int64())), pa.array(second, pa.list_(pa.bool_()))]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "lines", "kept"])
+            columns = [pa.array(first, pa.list_(pa.int64())), pa.array(second, pa.list_(pa.bool_())), pa.array(third, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=list(PAGE_LINES))
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unmarked blocks that a page shares with the next one, for either page."""
+def _compare(batches: Iterator[pa.RecordBatch], both: bool) -> Iterator[pa.RecordBatch]:
+    """Unmarked blocks that a page shares with another one, for the page or for ``both``.
+
+    Near copies drop nothing; their row has the number of the page instead.
+    """
     for batch in batches:
-        ids, drop = [], []
+        ids, drop, copies = [], [], []
         for r in batch.to_pylist():
-            for own, kept, shared in zip((r["id"], r["next_id"]), (r["kept"], r["next_kept"]), shared_lines(r["lines"], r["next_lines"])):
+            places = shared_lines(r["lines"], r["other_lines"])
+            sides = list(zip((r["id"], r["other_id"]), (r["kept"], r["other_kept"]), (r["sizes"], r["other_sizes"]), places))
+            if any(sum(sizes[i] for i in shared) >= COPY_SHARE * sum(sizes) for _, _, sizes, shared in sides):
+                ids.append(r["id"])
+                drop.append(None)
+                copies.append(r["number"])
+                continue
+            for own, kept, _, shared in sides if both else sides[:1]:
                 shared = [i for i in shared if not kept[i]]
                 if shared:
                     ids.append(own)
                     drop.append(shared)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field("id").type), pa.array(drop, pa.list_(pa.int32()))], names=["id", "drop"])
+                    copies.append(None)
+        columns = [pa.array(ids, batch.schema.field("id").type), pa.array(drop, pa.list_(pa.int32())), pa.array(copies, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["id", "drop", "copy"])
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,21 +213,54 @@ def in_url_order(pages: DataFrame, folder: str) -> DataFrame:
     return stored.join(F.broadcast(sizes), "part").select("id", "host", (F.col("row") - F.shiftleft("part", 33) + F.col("offset")).alias("number"))
 
 
+def beyond_copies(numbers: DataFrame, copies: DataFrame) -> DataFrame:
+    """``number, other``: for pages in a row of near copies, the pages before and after that row.
+
+    ``copies`` has the ``number`` of each page that the next one copies.  Pages next to the
+    other one are left out.  The search runs in blocks of pages, so a long row spreads over tasks.
+    """
+    ends = numbers.join(copies.withColumn("copied", F.lit(True)), "number", "left")
+    ends = ends.select("number", F.shiftright("number", BLOCK_BITS).alias("block"), F.when(F.col("copied").isNull(), F.col("number")).alias("end"))
+    in_block, in_order = Window.partitionBy("block").orderBy("number"), Window.orderBy("block")
+    ahead, back = (0, Window.unboundedFollowing), (Window.unboundedPreceding, -1)
+    blocks = ends.groupBy("block").agg(F.min("end").alias("low"), F.max("end").alias("high"))
+    blocks = blocks.select(
+        "block",
+        F.min("low").over(in_order.rowsBetween(1, Window.unboundedFollowing)).alias("later"),
+        F.max("high").over(in_order.rowsBetween(*back)).alias("earlier"),
+    )
+    found = ends.select(
+        "number", "block", F.min("end").over(in_block.rowsBetween(*ahead)).alias("last"), F.max("end").over(in_block.rowsBetween(*back)).alias("before")
+    ).join(F.broadcast(blocks), "block")
+    after, before = F.coalesce("last", "later") + 1, F.coalesce("before", "earlier")
+    others = F.array(F.when(after > F.col("number") + 1, after), F.when(before < F.col("number") - 1, before))
+    return found.select("number", F.explode(others).alias("other")).filter("other is not null")
+
+
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id_col, url_col, text``: the main text of every page, its blocks joined by line feeds.
 
     A NULL or empty page, or one without main text, has an empty text.  A page without a URL is
-    compared with none.  ``id_col`` must not repeat.  The longest common subsequence of two
+    compared with none, and a page whose host has only near copies of it keeps its unmarked
+    blocks.  ``id_col`` must not repeat.  The longest common subsequence of two
     pages needs memory for the square of the lines they share.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
     id_type = rows.schema["id"].dataType.simpleString()
-    numbered = in_url_order(rows, run_folder(pages.sparkSession, "web_text"))
-    lines = rows.select("id", "html").mapInArrow(lambda x: _parse(x, False), f"id {id_type}, lines array<bigint>, kept array<boolean>")
-    here = numbered.join(lines, "id")
-    following = here.select((F.col("number") - 1).alias("number"), "host", *[F.col(c).alias(f"next_{c}") for c in ("id", "lines", "kept")])
-    shared = here.join(following, ["number", "host"]).filter(F.arrays_overlap("lines", "next_lines"))
-    drop = shared.mapInArrow(_compare, f"id {id_type}, drop array<int>").groupBy("id").agg(F.flatten(F.collect_list("drop")).alias("drop"))
+    folder = run_folder(pages.sparkSession, "web_text")
+    numbered = in_url_order(rows, folder)
+    lines = rows.select("id", "html").mapInArrow(lambda x: _parse(x, False), f"id {id_type}, lines array<bigint>, kept array<boolean>, sizes array<int>")
+    here = write_snapshot(numbered.join(lines, "id"), folder, "page_lines")
+    others = here.select(F.col("number").alias("other"), "host", *[F.col(c).alias(f"other_{c}") for c in PAGE_LINES])
+
+    def compared(pairs: DataFrame, both: bool) -> DataFrame:
+        shared = pairs.join(others, ["other", "host"]).filter(F.arrays_overlap("lines", "other_lines"))
+        return shared.mapInArrow(lambda x: _compare(x, both), f"id {id_type}, drop array<int>, copy bigint")
+
+    next_to = write_snapshot(compared(here.withColumn("other", F.col("number") + 1), True), folder, "neighbours")
+    further = beyond_copies(here.select("number"), next_to.filter("copy is not null").select(F.col("copy").alias("number")))
+    drop = next_to.union(compared(here.join(further, "number"), False)).filter("drop is not null")
+    drop = drop.groupBy("id").agg(F.flatten(F.collect_list("drop")).alias("drop"))
     packed = rows.mapInArrow(lambda x: _parse(x, True), f"id {id_type}, url string, body binary")
     texts = packed.join(drop, "id", "left").select("id", "url", "body", "drop").mapInArrow(_assemble, f"id {id_type}, url string, text string")
     return texts.toDF(id_col, url_col, "text")
