@@ -38,7 +38,8 @@ UNWANTED = (
     "viagra warez xxx"
 ).split()
 
-VOCABULARY = 100_000
+# A word counts if it makes up this share of all words, so there are 100,000 at most.
+LEAST_SHARE = 1e-5
 LONGEST_WORD = 24
 FEATURES = 1 << 18
 # Weight, in words, of the overall word frequencies in each class.
@@ -69,8 +70,8 @@ def first_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]) ->
     return F.when(best.isNotNull(), F.struct(F.concat(best["host"], best["path"]).alias("rule"), best["verdict"].alias("verdict")))
 
 
-def word_counts(texts: DataFrame, text_col: str, markup: bool = False, size: int = VOCABULARY) -> dict[str, int]:
-    """The ``size`` most frequent words of a to z, counted over all rows; a word next to other letters or digits is none.
+def word_counts(texts: DataFrame, text_col: str, markup: bool = False, least_share: float = LEAST_SHARE) -> dict[str, int]:
+    """Words of a to z that make up ``least_share`` of all, counted over all rows; a word next to other letters or digits is none.
 
     With ``markup`` tags, scripts and styles are left out.
     """
@@ -79,7 +80,8 @@ def word_counts(texts: DataFrame, text_col: str, markup: bool = False, size: int
         text = F.regexp_replace(text, r"(?s)<(script|style)\b.*?(</\1\s*>|\z)|<[^>]*>", " ")
     words = texts.select(F.explode(F.split(text, r"[^\p{L}\p{N}]+")).alias("word"))
     counts = words.filter(F.col("word").rlike(f"^[a-z]{{1,{LONGEST_WORD}}}$")).groupBy("word").agg(F.count("*").alias("n"))
-    return {r.word: r.n for r in counts.orderBy(F.desc("n"), "word").limit(size).collect()}
+    total = counts.agg(F.sum("n")).scalar()
+    return {r.word: r.n for r in counts.filter(F.col("n") >= F.lit(least_share) * total).collect()}
 
 
 class Segmenter:
