@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eodlake.operators import series, stats
+from eodlake.operators import comoments, periods, series, stats, volatility
 from eodlake.plans.analysis_path import DEFAULT_BENCHMARK, AnalysisPath
 from eodlake.plans.database_path import annualized_sql, annualized_table
 from eodlake.plans.sql_fragments import DENSE_PATH_CTE
+from eodlake.sources import snapshots
 
 
 def _matrix(spark: SparkSession, base: str) -> DataFrame:
@@ -74,6 +75,22 @@ def rolling_risk(spark: SparkSession, base: str, width: int = 63, benchmark: str
     return series.rolling_risk(_matrix(spark, base), width, benchmark)
 
 
+def closest_return_peers(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ``k`` other symbols whose daily returns correlate most with each symbol's own."""
+    matrix = snapshots.write_snapshot(_matrix(spark, base), snapshots.run_folder(spark, "peers"), "returns")
+    return comoments.closest_peers(matrix, k)
+
+
+def holding_period_returns(spark: SparkSession, base: str, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
+    """Return, risk and beta of every symbol for every holding period of whole months."""
+    return periods.holding_periods(periods.monthly_summaries(_matrix(spark, base), benchmark))
+
+
+def volatility_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """Expected deviation of each symbol's daily returns for each of the last 12 months, from earlier returns only."""
+    return volatility.volatility_forecasts(snapshots.write_snapshot(_matrix(spark, base), snapshots.run_folder(spark, "volatility"), "returns"))
+
+
 def relative_performance(spark: SparkSession, base: str, benchmark: str = DEFAULT_BENCHMARK) -> DataFrame:
     """Running performance of each asset relative to the benchmark."""
     return series.relative_performance(_matrix(spark, base), benchmark)
@@ -222,3 +239,19 @@ SELECT a.symbol, a.date, count(w.ret) AS n_returns, stddev_samp(w.ret) * sqrt(25
 FROM own a JOIN own w ON w.symbol = a.symbol AND w.k BETWEEN a.k - 62 AND a.k
 WHERE a.k >= 63 GROUP BY a.symbol, a.date"""
 )
+
+HOLDING_PERIODS_SQL = (
+    "WITH" + DENSE_PATH_CTE + """,
+own AS (SELECT s.symbol, s.date, s.ret, CASE WHEN s.ret IS NOT NULL THEN b.ret END AS bench FROM screened s LEFT JOIN screened b ON b.date = s.date AND b.symbol = 'MKTTR'),
+months AS (SELECT DISTINCT date_trunc('month', date) AS m FROM screened),
+g AS (
+  SELECT symbol, a.m AS first_month, z.m AS last_month, count(ret) AS n, product(1 + ret) AS growth, stddev_samp(ret) AS sd,
+         count(bench) AS pairs, min(bench) < max(bench) AS moves, regr_slope(ret, bench) AS slope
+  FROM months a JOIN months z ON a.m <= z.m JOIN own ON date_trunc('month', own.date) BETWEEN a.m AND z.m
+  GROUP BY symbol, a.m, z.m
+)
+SELECT symbol, CAST(first_month AS DATE) AS first_month, CAST(last_month AS DATE) AS last_month, n AS n_returns, CASE WHEN n > 0 THEN growth - 1 END AS total_return,
+       CASE WHEN n > 0 AND growth >= 0 THEN pow(growth, 252.0 / n) - 1 END AS ann_return, CASE WHEN n > 1 THEN sd * sqrt(252.0) END AS ann_stddev,
+       CASE WHEN n > 1 AND sd > 0 AND growth >= 0 THEN (pow(growth, 252.0 / n) - 1) / (sd * sqrt(252.0)) END AS sharpe, CASE WHEN pairs > 1 AND moves THEN slope END AS beta
+FROM g"""
+)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from eodlake.functions.columns import nan_to_null
 from eodlake.operators.calendar import FULL_CLOSURE
 from eodlake.plans.database_path import WINDOW_END, WINDOW_START
+from eodlake.operators.periods import quoted_universe
 from eodlake.sources.tables import MarketTables
 
 SYMBOL_MAX_CHARS = 16
@@ -110,6 +111,11 @@ def symbol_coverage(spark: SparkSession, base: str, lo=WINDOW_START, hi=WINDOW_E
     )
 
 
+def universe_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """How many tickers and dates have quotes in every run of months, to choose an analysis window."""
+    return quoted_universe(MarketTables(spark, base).quotes())
+
+
 # -- the same results restated in DuckDB SQL, for tests -------------------
 
 _BOTH = """both_t AS (

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from eodlake.functions.columns import annualized_return, annualized_stddev, safe_ratio_minus_one, sharpe_ratio
 from eodlake.operators import calendar as calendar_ops
 from eodlake.operators import prices as ops
+from eodlake.operators.ranking import number_rows
+from eodlake.operators.valuation import last_known_prices
 from eodlake.plans.sql_fragments import CALENDAR_CTE, DATABASE_PATH_CTE, pairs_cte, price_window_cte
 from eodlake.sources import snapshots
 from eodlake.sources.csv_files import write_csv
-from eodlake.sources.tables import MarketTables
+from eodlake.sources.tables import MarketTables, index_prices, quote_prices
+from eodlake.sources.wide_csv import read_wide_csv, write_wide_csv
 
 WINDOW_START = "2015-01-01"
 WINDOW_END = "2020-12-31"
@@ -230,31 +233,15 @@ def top_returns(spark: SparkSession, base: str, k: int | None = None) -> DataFra
     """Returns ranked from the largest down, before the outlier screen.
 
     With ``k`` this is a top-k: each task keeps its best ``k`` rows and only
-    those are merged.  Without it every row is ranked: the rows are range
-    partitioned and sorted once, each row's position inside its sorted
-    partition is taken from its generated id, and the partition sizes give
-    the offsets.  The sorted rows are written once so that the ids stay fixed.
+    those are merged.  Without it every row is ranked.
     """
     p = DatabasePath(spark, base)
     r = p.first_returns.where(F.col("ret").isNotNull())
     order = [F.col("ret").desc(), F.col("symbol").asc(), F.col("date").asc()]
     if k is not None:
         top = r.orderBy(*order).limit(int(k))
-        return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "symbol", "date", "ret")
-    root = snapshots.run_folder(spark, "top_returns")
-    ranked = snapshots.write_snapshot(
-        r.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), root, "sorted"
-    )
-    part = F.shiftright(F.col("_id"), 33)
-    pos = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    sizes = ranked.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, ["_off"])
-    return ranked.join(F.broadcast(offsets), part == F.col("_part")).select(
-        (F.col("_off") + pos + 1).alias("rank"), "symbol", "date", "ret"
-    )
+        return top.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "symbol", "date", "ret")
+    return number_rows(r.select("symbol", "date", "ret"), order, snapshots.run_folder(spark, "top_returns"), "sorted")
 
 
 def export_daily_prices(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -410,6 +397,24 @@ def wide_price_crosstab(spark: SparkSession, base: str) -> DataFrame:
     return pivot_wide(DatabasePath(spark, base).clean(), "adj_close")
 
 
+def export_wide_price_files(spark: SparkSession, base: str, max_columns: int = 1600, out: str | None = None) -> DataFrame:
+    """Clean prices as wide CSV files of at most ``max_columns`` columns, and the cells read back from them."""
+    run = snapshots.run_folder(spark, "wide_prices")
+    has_null = F.max(F.col("adj_close").isNull().cast("int"))
+    prices = DatabasePath(spark, base).clean().groupBy("symbol", "date").agg(F.when(has_null == 0, F.avg("adj_close")).alias("adj_close"))
+    path = out or f"{run}/csv"
+    write_wide_csv(snapshots.write_snapshot(prices, run, "prices"), "adj_close", path, run, max_columns)
+    return read_wide_csv(spark, path, "adj_close")
+
+
+def month_end_valuation_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Each symbol's last known price at every month end, and its age in days; no symbol is excluded."""
+    t = MarketTables(spark, base)
+    prices = index_prices(t.indices()).unionByName(quote_prices(t.quotes())).dropna()
+    daily = prices.groupBy("symbol", "date").agg(F.expr("avg(DISTINCT adj_close)").alias("adj_close"))
+    return last_known_prices(daily, calendar_ops.trading_calendar(t.holidays()))
+
+
 # -- the same results restated in DuckDB SQL, for tests -------------------
 
 
@@ -521,3 +526,20 @@ SELECT e.symbol, e.reason, c.pct_complete, (SELECT count(*) FROM shown s WHERE s
 FROM excl e LEFT JOIN compl c ON c.ticker = e.symbol LEFT JOIN ranked r ON r.symbol = e.symbol AND r.k = 1 AND r.ret IS NOT NULL
 WHERE e.reason LIKE 'Return%'"""
 )
+
+EXPORT_WIDE_PRICES_SQL = (
+    "WITH" + DATABASE_PATH_CTE + """,
+names AS (SELECT symbol, row_number() OVER (ORDER BY symbol) - 1 AS i FROM (SELECT DISTINCT symbol FROM clean)),
+daily AS (SELECT symbol, date, CASE WHEN count(adj_close) = count(*) THEN avg(adj_close) END AS adj_close FROM clean GROUP BY symbol, date)
+SELECT CAST(1 + i // 1599 AS INTEGER) AS file_no, CAST(2 + i % 1599 AS INTEGER) AS column_no, n.symbol, d.date, adj_close
+FROM names n CROSS JOIN (SELECT DISTINCT date FROM clean) d LEFT JOIN daily ON daily.symbol = n.symbol AND daily.date = d.date"""
+)
+
+MONTH_END_VALUATION_SQL = (
+    "WITH" + CALENDAR_CTE + "," + price_window_cte("every", "1900-01-01", "2999-12-31") + """,
+daily AS (SELECT symbol, date, avg(adj_close) AS adj_close FROM every WHERE adj_close IS NOT NULL GROUP BY symbol, date),
+ends AS (SELECT date AS month_end FROM cal WHERE eom = 1),
+last AS (SELECT symbol, month_end, max(date) AS price_date FROM daily JOIN ends ON date <= month_end GROUP BY symbol, month_end)
+SELECT l.symbol, month_end, price_date, adj_close, CAST(month_end - price_date AS INTEGER) AS age_days
+FROM last l JOIN daily d ON d.symbol = l.symbol AND d.date = price_date"""
+)

@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from eodlake.functions import optimize
 from eodlake.operators import calendar as calendar_ops
+from eodlake.operators import comoments
 from eodlake.operators import portfolio as ops
 from eodlake.operators.calendar import session_days
+from eodlake.operators.ranking import number_rows
+from eodlake.plans.analysis_path import DEFAULT_BENCHMARK, holdout_split
 from eodlake.plans.database_path import annualized_table
 from eodlake.sources import snapshots
 from eodlake.sources.tables import MarketTables
@@ -127,7 +130,10 @@ class PortfolioPath:
     @cached_property
     def moments(self) -> DataFrame:
         training = self.asset_returns.where(~F.col("test")).select("portfolio_id", "symbol", "idx", "ret")
-        return snapshots.write_snapshot(ops.return_moments(training), self.root, "moments")
+        # A task can hold all pairs of a small portfolio; larger ones are split into blocks.
+        largest = self.members.groupBy("portfolio_id").count().agg(F.max("count")).first()[0] or 0
+        moments = ops.return_moments if largest <= comoments.SERIES_BLOCK else comoments.blocked_moments
+        return snapshots.write_snapshot(moments(training), self.root, "moments")
 
     def targets(self) -> DataFrame:
         b = self.benchmark_returns().where(~F.col("test")).groupBy("portfolio_id").agg(
@@ -305,7 +311,9 @@ def turnover_between_specs(spark: SparkSession, base: str) -> DataFrame:
     first = t.specs().withColumn("revision_id", F.col("portfolio_id")).withColumn("version", F.lit(0))
     columns = ["portfolio_id", "revision_id", "version", "benchmark", *settings]
     root = snapshots.run_folder(spark, "turnover")
-    versions = snapshots.write_snapshot(first.select(columns).unionByName(revised.select(columns)), root, "versions")
+    # A revision's id may equal another portfolio's, so each version gets an id of its own; it is fixed once stored.
+    both = first.select(columns).unionByName(revised.select(columns)).withColumn("revision_id", F.monotonically_increasing_id())
+    versions = snapshots.write_snapshot(both, root, "versions")
     as_spec = F.col("revision_id").alias("portfolio_id")
     members = t.members().distinct().join(versions, "portfolio_id").select(as_spec, "ticker")
     p = PortfolioPath(spark, base, root, specs=versions.select(as_spec, "benchmark", *settings), members=members)
@@ -328,6 +336,48 @@ def efficient_frontier(spark: SparkSession, base: str, k: int = 21) -> DataFrame
     return traced.unionByName(without)
 
 
+def bounded_frontier(spark: SparkSession, base: str) -> DataFrame:
+    """The whole efficient frontier of each portfolio with weight bounds, by its corner portfolios."""
+    p = PortfolioPath(spark, base, bounded=True)
+    bounds = p.spec_info.select("portfolio_id", "min_weight", "max_weight")
+    traced = ops.bounded_frontier(p.moments.join(bounds, "portfolio_id"))
+    missing = bounds.select("portfolio_id").join(p.moments.select("portfolio_id").distinct(), "portfolio_id", "left_anti")
+    null = lambda kind: F.lit(None).cast(kind)
+    return traced.unionByName(missing.select(
+        "portfolio_id", F.lit(0).alias("corner"), null("string").alias("symbol"), null("double").alias("target"),
+        null("double").alias("stddev"), null("double").alias("weight"), F.lit(optimize.NO_ASSETS).alias("status"),
+    ))
+
+
+def resampled_backtests(
+    spark: SparkSession, base: str, draws: int = 1000, n: int = 12, seed: int = 100, benchmark: str = DEFAULT_BENCHMARK, root: str | None = None
+) -> DataFrame:
+    """The hold-out test on many random samples of clean symbols, each compared with the benchmark.
+
+    Writes the weights of every draw and symbol.  A draw's held-out return is missing on days
+    on which one of its symbols has none.
+    """
+    root = root or snapshots.run_folder(spark, "resampled_backtests")
+    split = snapshots.write_snapshot(holdout_split(spark, base), root, "returns")
+    symbols = split.select("symbol").distinct().where(F.col("symbol") != benchmark)
+    eligible = number_rows(symbols, [F.col("symbol")], root, "eligible", "place")
+    drawn = snapshots.write_snapshot(ops.random_draws(spark, draws, n, eligible.count(), seed).join(eligible, "place").drop("place"), root, "draws")
+    # One list per symbol, as long as the calendar; every kept symbol has a row per trading day.
+    dated = F.array_sort(F.collect_list(F.struct("date", "ret")))
+    series = split.where("split = 'train'").groupBy("symbol").agg(F.transform(dated, lambda c: c["ret"]).alias("returns"))
+    target = split.where((F.col("symbol") == benchmark) & (F.col("split") == "train")).agg(F.avg("ret")).first()[0]
+    weights = snapshots.write_snapshot(ops.fit_draws(drawn.join(series, "symbol"), target), root, "weights")
+    test = split.where("split = 'test'").select("symbol", "date", "ret")
+    held_out = ops.weighted_returns(weights, drawn.join(test, "symbol"), ("draw",))
+    stats = annualized_table(held_out, ["draw"]).drop("n_returns")
+    bench = annualized_table(test.where(F.col("symbol") == benchmark), ["symbol"]).first()
+    names = weights.groupBy("draw").agg(F.array_sort(F.collect_list("symbol")).alias("symbols"), F.first("status").alias("status"))
+    report = names.join(stats, "draw", "left").withColumn("benchmark_sharpe", F.lit(bench and bench.sharpe).cast("double"))
+    return report.select(
+        "draw", "symbols", "status", "ann_return", "ann_stddev", "sharpe", "benchmark_sharpe", (F.col("sharpe") > F.col("benchmark_sharpe")).alias("beats")
+    )
+
+
 # -- the same results restated in DuckDB SQL, for tests -------------------
 
 VALIDATE_PORTFOLIO_SPECS_SQL = """

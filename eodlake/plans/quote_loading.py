@@ -9,6 +9,7 @@ from eodlake.operators.quotes import apply_winners, latest_per_key
 from eodlake.plans.database_path import WINDOW_START, DatabasePath
 from eodlake.plans.sql_fragments import database_path_cte
 from eodlake.sources import snapshots
+from eodlake.sources.file_types import infer_types, split_lines
 from eodlake.sources.quote_lines import classify_lines, quarantined, valid_quotes
 from eodlake.sources.tables import MarketTables
 
@@ -55,9 +56,17 @@ def refresh_returns_from_files(
     return snapshots.write_snapshot(without_symbols(p.first_returns, excluded), root, "daily_returns")
 
 
+def infer_file_types(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Column types of all vendor files and the lines that settle them; lines with too few or too many fields are listed apart."""
+    split = split_lines(MarketTables(spark, base).quote_lines())
+    uneven = split.where("line_no > 1 AND size(fields) <> n_columns").select("file_name", "line_no", "line", "n_columns")
+    snapshots.write_snapshot(uneven, root or snapshots.run_folder(spark, "file_types"), "uneven_lines")
+    return infer_types(split)
+
+
 # -- the same results restated in DuckDB SQL, for tests -------------------
 
-_CLASSIFIED = r"""
+CLASSIFIED_LINES_CTE = r"""
 t AS (
   SELECT file_name, line_no, line, landed_at,
          CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS txt
@@ -98,14 +107,14 @@ v AS (
   FROM c WHERE NOT skipped AND reason IS NULL
 )"""
 
-PARSE_QUOTE_LINES_SQL = "WITH" + _CLASSIFIED + " SELECT * FROM v"
+PARSE_QUOTE_LINES_SQL = "WITH" + CLASSIFIED_LINES_CTE + " SELECT * FROM v"
 
 QUARANTINED_QUOTE_LINES_SQL = (
-    "WITH" + _CLASSIFIED + " SELECT file_name, line_no, line, reason FROM c WHERE NOT skipped AND reason IS NOT NULL"
+    "WITH" + CLASSIFIED_LINES_CTE + " SELECT file_name, line_no, line, reason FROM c WHERE NOT skipped AND reason IS NOT NULL"
 )
 
 LOAD_QUOTE_FILES_SQL = (
-    "WITH" + _CLASSIFIED + """,
+    "WITH" + CLASSIFIED_LINES_CTE + """,
 w AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY landed_at DESC, file_name DESC, line_no DESC) AS rn
@@ -119,3 +128,35 @@ SELECT ticker, date, open, high, low, close, adj_close, volume, landed_at FROM w
 )
 
 REFRESH_RETURNS_SQL = f"WITH merged AS ({LOAD_QUOTE_FILES_SQL}), {database_path_cte('2015-01-01', '2021-12-31', 'merged')} SELECT * FROM rets"
+
+INFER_FILE_TYPES_SQL = r"""
+WITH t AS (
+  SELECT file_name, line_no, CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END AS txt FROM quote_file_lines
+),
+f AS (SELECT *, list_transform(string_split(txt, ','), lambda x: trim(x, ' ')) AS fields FROM t),
+h AS (
+  SELECT file_name, len(fields) AS n, unnest(range(1, len(fields) + 1)) AS position, replace(lower(unnest(fields)), ' ', '_') AS column_name
+  FROM f WHERE line_no = 1
+),
+v AS (
+  SELECT h.file_name, position, column_name, line_no, fields[position] AS value
+  FROM h JOIN f ON f.file_name = h.file_name AND line_no > 1 AND len(fields) = n AND trim(txt, ' ') <> ''
+),
+k AS (
+  SELECT *, CASE
+    WHEN value IN ('', 'null') THEN NULL
+    WHEN regexp_full_match(value, '[+-]?[0-9]+') THEN CASE WHEN try_cast(value AS BIGINT) IS NULL THEN 2 ELSE 1 END
+    WHEN regexp_full_match(value, '[+-]?[0-9]+[.][0-9]+') THEN 2
+    WHEN regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(value, '%Y-%m-%d') IS NOT NULL THEN 4
+    ELSE 8 END AS kind
+  FROM v
+),
+-- Kinds seen so far as bits: 1 and 2 are numbers, 4 a date, 8 text.
+seen AS (SELECT file_name, position, line_no, bit_or(kind) OVER (PARTITION BY file_name, position ORDER BY line_no) AS bits FROM k),
+named AS (SELECT *, CASE WHEN bits >= 5 THEN 'string' WHEN bits = 4 THEN 'date' WHEN bits >= 2 THEN 'double' WHEN bits = 1 THEN 'bigint' END AS type FROM seen),
+final AS (SELECT file_name, position, arg_max(type, line_no) AS type FROM named WHERE type IS NOT NULL GROUP BY file_name, position),
+since AS (SELECT file_name, position, type, min(line_no) AS since_line FROM final JOIN named USING (file_name, position, type) GROUP BY ALL),
+merged AS (SELECT column_name, bit_or(kind) AS bits FROM k GROUP BY column_name)
+SELECT h.file_name, CAST(h.position AS INTEGER) AS position, h.column_name, s.type, s.since_line,
+       CASE WHEN bits >= 5 THEN 'string' WHEN bits = 4 THEN 'date' WHEN bits >= 2 THEN 'double' WHEN bits = 1 THEN 'bigint' END AS merged_type
+FROM h LEFT JOIN since s ON s.file_name = h.file_name AND s.position = h.position LEFT JOIN merged m ON m.column_name = h.column_name"""

@@ -61,6 +61,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path``."""
+    fs, p = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def _complete_versions(spark: SparkSession, root: str, name: str) -> dict[int, str]:
     """Version number -> folder of each complete version."""
     fs, p = _fs(spark, f"{root}/{name}")
