@@ -38,7 +38,7 @@ CLASSES = (
 # Strings that look random but are no secrets: record ids, checksums, placeholders.
 ALLOWED = (
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^(sha1|sha256|sha384|sha512|md5)-"
-    r"|example|sample|placeholder|changeme|dummy|0123456789|abcdefgh|(.)\2{5}"
+    r"|example|sample|placeholder|changeme|dummy|0123456789|abcdefgh|(.)\3{5}"
 )
 
 SECRET_MARK = "[SECRET]"
@@ -52,7 +52,7 @@ def window_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column
     """
     letters = F.array(*[F.lit(c) for c in alphabet])
     weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
-    codes = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.array_position(letters, F.substr(value, i, F.lit(1))).cast("int"))
+    codes = F.transform(F.regexp_extract_all(value, F.lit("."), F.lit(0)), lambda c: F.array_position(letters, c).cast("int"))
     start = F.struct(
         F.array_repeat(F.lit(0), len(alphabet) + 1).alias("counts"),
         F.lit(0.0).cast("double").alias("sum"),

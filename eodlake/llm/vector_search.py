@@ -24,7 +24,6 @@ BUCKET_ROWS = 512
 COORDINATES = 3
 # Above this least cosine coordinates prune better than lengths.
 USE_COORDINATES = 0.5
-LARGEST = 2**31 - 1
 
 
 def whole_numbers(column: pa.Array, scale: float) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -35,7 +34,7 @@ def whole_numbers(column: pa.Array, scale: float) -> tuple[np.ndarray, list[np.n
             x = v.values.to_numpy(zero_copy_only=False).astype(np.float64)
             if np.isfinite(x).all():
                 rows.append(i)
-                vectors.append(np.clip(np.floor(scale * x), -LARGEST, LARGEST))
+                vectors.append(np.floor(scale * x))
     return np.array(rows, np.int64), vectors
 
 
@@ -44,7 +43,8 @@ def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * queries.shape[-1]
     if largest < 2**53:
         return (queries @ vectors.T).astype(np.int64)
-    whole = queries.astype(np.int64).astype(object) @ vectors.astype(np.int64).astype(object).T
+    whole = np.vectorize(int, otypes=[object])
+    whole = whole(queries) @ whole(vectors).T
     return np.clip(whole, -(2**63), 2**63 - 1).astype(np.int64)
 
 
@@ -125,8 +125,8 @@ def top_products(
 ) -> DataFrame:
     """The ``k`` vectors with the highest inner product for each query, as ``query_id, rank, vec_id, score``.
 
-    Components are turned into ``floor(scale * x)`` first, limited to 32 bits, so
-    scores are exact integers; equal scores rank by id, and a query never finds its own id.
+    Components are turned into ``floor(scale * x)`` first, so scores are exact integers, or the
+    nearest 64-bit number where they are larger; equal scores rank by id, and a query never finds its own id.
     Vectors that are NULL, empty or hold a NULL or non-finite component take no part.  A query meets
     only vectors of its own dimension.
 

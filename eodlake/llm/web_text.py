@@ -27,7 +27,7 @@ from eodlake.sources.tables import read_table
 # Elements whose content is no text of the page.
 HIDDEN = "script|style|title|noscript|template|iframe|svg|math|canvas|object|audio|video|textarea|select|button"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>|<({HIDDEN})(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,12 +39,13 @@ BLOCKS = frozenset(
 SELF_CLOSING = frozenset("p li dt dd td th tr option".split())
 SITE_ELEMENTS = frozenset("nav aside footer form menu dialog".split())
 ARTICLE_ELEMENTS = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Words in a class, id or role that mark parts of the site around the text.
 SITE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer menu modal nav navbar"
     " navigation newsletter notice notices popup promo related reply respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
-MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+MARKS = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 # These hold the text itself; their classes tell what else stands in or beside them, as in "has-sidebar".
 TEXT_ELEMENTS = ARTICLE_ELEMENTS | {"html", "body"}
 # Of two near copies, one shares at least this part of its text with the other.
@@ -54,6 +55,24 @@ PAGE_LINES = ("id", "lines", "kept", "sizes")
 BLOCK_BITS = 12
 
 
+def _names_site_part(element: str, attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that an element belongs to the site around the text.
+
+    Inside an article only whole names count, and elsewhere also words in them, as in "site-footer".  Ids of headings
+    and sections are made from their titles, so those of headings never count and those of sections only as a whole.
+    """
+    if not attributes or element in TEXT_ELEMENTS:
+        return False
+    for attribute, value in MARKS.findall(attributes):
+        by_title = attribute.lower() == "id" and (element == "section" or element in HEADINGS)
+        if by_title and element in HEADINGS:
+            continue
+        value = value.strip("\"'").lower()
+        if not SITE_WORDS.isdisjoint(value.split() if in_article or by_title else re.split(r"[^a-z]+", value)):
+            return True
+    return False
+
+
 def page_blocks(page: str) -> list[tuple[str, bool]]:
     """``(text, inside an article)`` of each block outside menus, adverts and the like, in page order.
 
@@ -100,9 +119,7 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
                         break
                     if stack[k][0] in BLOCKS:
                         break
-            marked = m[4] and name not in TEXT_ELEMENTS
-            words = {w for x in MARKS.findall(m[4]) for w in re.split(r"[^a-z]+", x.lower())} if marked else ()
-            site = name in SITE_ELEMENTS or (name == "header" and not state[1]) or not SITE_WORDS.isdisjoint(words)
+            site = name in SITE_ELEMENTS or (name == "header" and not state[1]) or _names_site_part(name, m[4], state[1])
             # A page has one main element, so a part around it is no menu or advert, whatever its class.
             stack.append((name, (state[0] and name != "main") or site, state[1] or name in ARTICLE_ELEMENTS))
             count[name] += 1
