@@ -15,60 +15,29 @@ from pyspark.sql import functions as F
 
 from eodlake.operators import calendar as calendar_ops
 from eodlake.operators import prices as ops
-from eodlake.operators.quotes import QUOTE_COLUMNS, apply_winners, latest_per_key
+from eodlake.operators.monthly_quotes import MonthlyQuotes, months_of
 from eodlake.plans.database_path import WINDOW_START
 from eodlake.plans.quote_loading import CLASSIFIED_LINES_CTE, LOAD_QUOTE_FILES_SQL
 from eodlake.plans.sql_fragments import database_path_cte
 from eodlake.sources import snapshots
 from eodlake.sources.monthly import month_parts, read_months, write_months
-from eodlake.sources.quote_lines import classify_lines, quarantined, valid_quotes
 from eodlake.sources.tables import MarketTables
 
-QUOTES = "quotes"
 ALL_RETURNS = "all_returns"
 TALLIES = "tallies"
 DAILY_RETURNS = "daily_returns"
 
 
-def _months_of(rows: DataFrame, by: str = "date") -> list[dt.date]:
-    """First days of the months that have rows; their number is bounded by the calendar."""
-    return [r[0] for r in rows.select(F.trunc(by, "month")).distinct().collect()]
-
-
-class MonthlyQuotes:
-    """The quote table stored by month under ``root``; it starts as the given table."""
-
-    def __init__(self, spark: SparkSession, base: str, root: str):
-        self.spark, self.root = spark, root
-        self.tables = MarketTables(spark, base)
-        given = self.tables.quotes().select(*QUOTE_COLUMNS)
-        self.schema = given.schema
-        if not month_parts(spark, root, QUOTES):
-            write_months(given, None, root, QUOTES)
-
-    def quotes(self, months: list[dt.date] | None = None) -> DataFrame:
-        return read_months(self.spark, self.root, QUOTES, self.schema, months)
-
-    def load(self, lines: DataFrame) -> DataFrame:
-        """Put the latest valid line of each ticker and day in place of its quotes, and set invalid lines aside; returns the loaded rows."""
-        classified = classify_lines(lines)
-        snapshots.write_snapshot(quarantined(classified), self.root, "quarantine")
-        winners = snapshots.write_snapshot(latest_per_key(valid_quotes(classified)), self.root, "loaded")
-        touched = _months_of(winners)
-        if touched:
-            write_months(apply_winners(self.quotes(touched), winners), touched, self.root, QUOTES)
-        return winners
-
-
 def load_quotes_by_month(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Load the landed vendor files into the quote table stored by month, and report each month.
 
     One row per month that has rows before or after: its rows before, those replaced, the loaded
     ones and the rows after.  Files loaded again change nothing.
     """
-    stored = MonthlyQuotes(spark, base, root or snapshots.run_folder(spark, "quotes_by_month"))
+    t = MarketTables(spark, base)
+    stored = MonthlyQuotes(t.quotes(), root or snapshots.run_folder(spark, "quotes_by_month"))
     before = stored.quotes()
-    winners = stored.load(stored.tables.quote_lines())
+    winners = stored.load(t.quote_lines())
     month = F.trunc("date", "month").alias("month")
     replaced = before.join(winners.select("ticker", "date"), ["ticker", "date"], "left_semi")
     counted = [(before, "n_before"), (replaced, "n_replaced"), (winners, "n_loaded"), (stored.quotes(), "n_after")]
@@ -81,15 +50,16 @@ def load_quotes_by_month(spark: SparkSession, base: str, root: str | None = None
 
 
 class MonthlyReturns:
-    """Daily returns of a window, kept equal to a rebuild from the stored quotes."""
+    """Daily returns of the window ``[lo, hi]``, kept equal to a rebuild from the stored quotes."""
 
     RETURNS = "symbol string, date date, ret double"
     COUNTS = "symbol string, month_start date, n_rows bigint, n_high bigint"
 
-    def __init__(self, quotes: MonthlyQuotes, lo: str, hi: str):
+    def __init__(self, quotes: MonthlyQuotes, tables: MarketTables, lo: str, hi: str):
+        self.indices = tables.indices()
         self.quotes, self.spark, self.root = quotes, quotes.spark, quotes.root
         self.lo, self.hi = lo, hi
-        self.cal = snapshots.write_snapshot(calendar_ops.trading_calendar(quotes.tables.holidays(), *calendar_ops.covering(lo, hi)), self.root, "calendar")
+        self.cal = snapshots.write_snapshot(calendar_ops.trading_calendar(tables.holidays(), *calendar_ops.covering(lo, hi)), self.root, "calendar")
         self.n_days = calendar_ops.window_bounds(self.cal, lo, hi).n_days
 
     def _read(self, name: str, schema: str, months: list[dt.date] | None = None) -> DataFrame:
@@ -105,7 +75,7 @@ class MonthlyReturns:
             before = [r.date for r in first.where(~F.trunc("date", "month").isin(months)).collect()]
             earlier = self.quotes.quotes(sorted({d.replace(day=1) for d in before})).where(F.col("date").isin(before))
             quotes = quotes.unionByName(earlier)
-        prices = ops.price_window(quotes, self.quotes.tables.indices(), self.lo, self.hi)
+        prices = ops.price_window(quotes, self.indices, self.lo, self.hi)
         returns = ops.daily_returns(ops.previous_price_pairs(prices, self.cal))
         if months is not None:
             returns = returns.where(F.trunc("date", "month").isin(months))
@@ -140,7 +110,7 @@ class MonthlyReturns:
         days = changed.select("date").where(F.col("date").between(self.lo, self.hi)).distinct()
         # A price also decides the return of the next trading day.
         reached = self.cal.join(F.broadcast(days.withColumnRenamed("date", "prev_trading_day")), "prev_trading_day", "left_semi").select("date")
-        months = _months_of(days.unionByName(reached.where(F.col("date") <= self.hi)))
+        months = months_of(days.unionByName(reached.where(F.col("date") <= self.hi)))
         old, old_excluded = self.all_returns, snapshots.read_snapshot(self.spark, self.root, "excluded")
         old_touched, old_others = old(months), old(sorted(set(month_parts(self.spark, self.root, ALL_RETURNS)) - set(months)))
         if months:
@@ -155,7 +125,7 @@ class MonthlyReturns:
             before, after = before.unionByName(elsewhere), after.unionByName(elsewhere)
         differences = return_differences(ops.without_symbols(before, old_excluded), ops.without_symbols(after, excluded))
         differences = snapshots.write_snapshot(differences, self.root, "restatements")
-        stale = _months_of(differences)
+        stale = months_of(differences)
         if stale:
             write_months(ops.without_symbols(self.all_returns(stale), excluded), stale, self.root, DAILY_RETURNS)
         return differences
@@ -183,10 +153,11 @@ def return_restatements(spark: SparkSession, base: str, lo: str = WINDOW_START,
 
     Each side has its own exclusions, so a symbol that the new quotes exclude or admit is reported with all its dates.
     """
-    quotes = MonthlyQuotes(spark, base, root or snapshots.run_folder(spark, "return_restatements"))
-    returns = MonthlyReturns(quotes, lo, hi)
+    t = MarketTables(spark, base)
+    quotes = MonthlyQuotes(t.quotes(), root or snapshots.run_folder(spark, "return_restatements"))
+    returns = MonthlyReturns(quotes, t, lo, hi)
     returns.build()
-    return returns.update(quotes.load(quotes.tables.quote_lines()))
+    return returns.update(quotes.load(t.quote_lines()))
 
 
 # -- the same results restated in DuckDB SQL, for tests -------------------

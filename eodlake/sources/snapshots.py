@@ -67,18 +67,22 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
-def _complete_versions(spark: SparkSession, root: str, name: str) -> dict[int, str]:
-    """Version number -> folder of each complete version."""
+def _versions(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
+    """Number and folder of each version from the newest on, complete or not."""
     fs, p = _fs(spark, f"{root}/{name}")
     if not fs.exists(p):
-        return {}
-    Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    out: dict[int, str] = {}
-    for st in fs.listStatus(p):
-        m = _VERSION.match(st.getPath().getName())
-        if m and st.isDirectory() and fs.exists(Path(st.getPath(), "_SUCCESS")):
-            out.setdefault(int(m.group(1)), st.getPath().toString())
-    return out
+        return []
+    found = [(_VERSION.match(st.getPath().getName()), st) for st in fs.listStatus(p)]
+    return sorted(((int(m.group(1)), st.getPath().toString()) for m, st in found if m and st.isDirectory()), reverse=True)
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def _complete_versions(spark: SparkSession, root: str, name: str) -> dict[int, str]:
+    """Version number -> folder of each complete version."""
+    return {v: folder for v, folder in _versions(spark, root, name) if _is_complete(spark, folder)}
 
 
 def list_versions(spark: SparkSession, root: str, name: str) -> list[int]:
@@ -86,13 +90,13 @@ def list_versions(spark: SparkSession, root: str, name: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, root: str, name: str) -> int | None:
-    v = list_versions(spark, root, name)
-    return v[-1] if v else None
+    """The newest complete version; older ones are not looked at, so a long history costs one listing."""
+    return next((v for v, folder in _versions(spark, root, name) if _is_complete(spark, folder)), None)
 
 
 def version_path(spark: SparkSession, root: str, name: str, version: int) -> str | None:
     """Folder of a complete version, or None."""
-    return _complete_versions(spark, root, name).get(version)
+    return next((folder for v, folder in _versions(spark, root, name) if v == version and _is_complete(spark, folder)), None)
 
 
 def write_snapshot(

@@ -1,19 +1,14 @@
 """Vendor quote-file lines as a stream, validated, quarantined and upserted.
 
-Each micro-batch is classified exactly like the batch load.  Its invalid
-lines are written as the batch's quarantine part and its valid lines, reduced
-to the latest line per ``(ticker, date)``, as the batch's winners part; both
-are append-only, so a micro-batch costs in proportion to its own lines.  The
-current winners are the latest line per key over all parts (an aggregate that
-combines map-side), and the quote table is the base quote table with them
-applied: current after every micro-batch without rewriting the base table.
-
-Exactly-once: Spark's checkpoint replays an unfinished micro-batch with the
-same lines and the same batch id after a restart.  Every output of batch
-``k`` is a snapshot version numbered ``k + 1`` and a complete version is
-reused, not rewritten, so a replay changes nothing.  The winner rule (latest
-``landed_at``, then file name, then line number) is order-free, so a file that
-lands late competes by its own landing time.
+Each micro-batch is classified exactly like the batch load.  Its invalid lines are written as the
+batch's quarantine part, and its valid lines replace the quotes of their tickers and days in the
+quote table, which is stored by month.  So the merged table is current after every micro-batch, and a
+micro-batch reads and writes only the months its lines touch.
+
+Exactly-once: Spark's checkpoint replays an unfinished micro-batch with the same lines and the same
+batch id after a restart.  Parts of batch ``k`` are snapshot versions numbered ``k + 1``, which are reused
+if complete, and merging the same lines again gives the same table.  The latest line wins by landing
+time, then file name, then line number, so the order in which files arrive does not matter.
 """
 
 from __future__ import annotations
@@ -21,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eodlake.operators.quotes import QUOTE_COLUMNS, apply_winners, latest_per_key, merge_winners
+from eodlake.operators.monthly_quotes import MonthlyQuotes
 from eodlake.sources import snapshots
-from eodlake.sources.quote_lines import classify_lines, quarantined, valid_quotes
 
 LINE_SCHEMA = "file_name string, line_no int, line string, landed_at timestamp"
 
@@ -38,35 +32,22 @@ def quote_line_stream(spark: SparkSession, landing: str, files_per_batch: int =
 
 
 class QuoteFileIngest:
-    """State and micro-batch logic of the quote-file stream under ``root``."""
+    """State and micro-batch logic of the quote-file stream under ``root``; the quote table starts as ``quotes``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+    def __init__(self, quotes: DataFrame, root: str):
+        self.stored = MonthlyQuotes(quotes, root)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        lines = classify_lines(batch)
-        snapshots.write_snapshot(quarantined(lines), self.root, "quarantine", version=version)
-        snapshots.write_snapshot(latest_per_key(valid_quotes(lines)), self.root, "winners", version=version)
+        self.stored.load(batch, version=batch_id + 1)
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         w = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
         return w.start()
 
-    def winners(self) -> DataFrame | None:
-        parts = snapshots.read_versions(self.spark, self.root, "winners")
-        return None if parts is None else merge_winners(parts)
-
     def quarantine(self) -> DataFrame | None:
-        return snapshots.read_versions(self.spark, self.root, "quarantine")
+        return snapshots.read_versions(self.stored.spark, self.stored.root, "quarantine")
 
-    def quote_table(self, quotes: DataFrame) -> DataFrame:
-        """The base quote table with the current winners applied."""
-        w = self.winners()
-        if w is None:
-            return quotes.select(*QUOTE_COLUMNS)
-        # Stored once so the size-checked join counts a table, not a plan.
-        stored = snapshots.write_snapshot(w, self.root, "current_winners")
-        return apply_winners(quotes, stored)
+    def quote_table(self) -> DataFrame:
+        """The merged quote table after the last finished micro-batch."""
+        return self.stored.quotes()

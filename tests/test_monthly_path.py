@@ -6,9 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from eodlake.operators.monthly_quotes import QUOTES, MonthlyQuotes
 from eodlake.plans import monthly_path as mp
 from eodlake.plans.database_path import DatabasePath
 from eodlake.sources.monthly import month_parts, read_months, write_months
+from eodlake.sources.tables import MarketTables
 from tests.oracle import compare
 
 CASES = [(mp.load_quotes_by_month, mp.LOAD_QUOTES_BY_MONTH_SQL), (mp.return_restatements, mp.RETURN_RESTATEMENTS_SQL)]
@@ -32,8 +34,9 @@ def sorted_rows(df):
 
 def test_updates_equal_a_rebuild(spark, sf0001, tmp_path):
     lo, hi = "2019-11-01", "2020-12-31"
-    quotes = mp.MonthlyQuotes(spark, sf0001, str(tmp_path))
-    returns = mp.MonthlyReturns(quotes, lo, hi)
+    tables = MarketTables(spark, sf0001)
+    quotes = MonthlyQuotes(tables.quotes(), str(tmp_path))
+    returns = mp.MonthlyReturns(quotes, tables, lo, hi)
     returns.build()
     rng = random.Random(1)
     whole = DatabasePath(spark, sf0001, lo, hi).completeness().orderBy(F.desc("price_count"), "ticker").limit(4).collect()
@@ -47,7 +50,7 @@ def test_updates_equal_a_rebuild(spark, sf0001, tmp_path):
     ]
     for i, change in enumerate(changes):
         before, parts = returns.published(), month_parts(spark, str(tmp_path), mp.DAILY_RETURNS)
-        quote_parts = month_parts(spark, str(tmp_path), mp.QUOTES)
+        quote_parts = month_parts(spark, str(tmp_path), QUOTES)
         found = returns.update(quotes.load(lines(spark, f"f{i}", change, dt.datetime(2022, 1, 1 + i))))
         rebuilt = DatabasePath(spark, sf0001, lo, hi, quotes=quotes.quotes()).returns()
         assert sorted_rows(returns.published()) == sorted_rows(rebuilt)
@@ -56,13 +59,13 @@ def test_updates_equal_a_rebuild(spark, sf0001, tmp_path):
         now = month_parts(spark, str(tmp_path), mp.DAILY_RETURNS)
         assert {m for m in now if now[m] != parts.get(m)} == changed
         touched = {dt.date.fromisoformat(d).replace(day=1) for _, d, _ in change}
-        now = month_parts(spark, str(tmp_path), mp.QUOTES)
+        now = month_parts(spark, str(tmp_path), QUOTES)
         assert {m for m in now if now[m] != quote_parts.get(m)} == touched
     assert changed == set()
 
 
 def test_a_stopped_write_changes_nothing(spark, tmp_path):
-    rows = spark.sql("SELECT date'2020-01-05' + id * 20 AS date, id FROM range(6)")
+    rows = spark.sql("SELECT date'2020-01-05' + CAST(id * 20 AS INT) AS date, id FROM range(6)")
     root, january = str(tmp_path), [dt.date(2020, 1, 1)]
     write_months(rows, None, root, "t")
     with pytest.raises(Exception, match="stopped"):
@@ -76,7 +79,7 @@ def test_a_stopped_write_changes_nothing(spark, tmp_path):
 def test_loading_again_changes_nothing(spark, sf0001, tmp_path):
     first = mp.load_quotes_by_month(spark, sf0001, str(tmp_path))
     after = {r.month: r.n_after for r in first.collect()}
-    table = sorted_rows(mp.MonthlyQuotes(spark, sf0001, str(tmp_path)).quotes())
+    table = sorted_rows(MonthlyQuotes(spark.read.parquet(f"{sf0001}/eod_quotes.parquet"), str(tmp_path)).quotes())
     again = mp.load_quotes_by_month(spark, sf0001, str(tmp_path)).collect()
     assert {r.month: r.n_before for r in again} == after == {r.month: r.n_after for r in again}
-    assert sorted_rows(mp.MonthlyQuotes(spark, sf0001, str(tmp_path)).quotes()) == table
+    assert sorted_rows(MonthlyQuotes(spark.read.parquet(f"{sf0001}/eod_quotes.parquet"), str(tmp_path)).quotes()) == table

@@ -48,19 +48,21 @@ def _land(df, folder, groups):
 def test_quote_stream_restart_equals_batch(spark, tmp_path):
     lines, quotes = _lines(spark), _quotes(spark)
     landing, state, ckpt = str(tmp_path / "landing"), str(tmp_path / "state"), str(tmp_path / "ckpt")
-    ingest = QuoteFileIngest(spark, state)
+    ingest = QuoteFileIngest(quotes, state)
     _land(lines, landing, [["20211018/q.csv"], ["20211019/q.csv"]])
     ingest.start(quote_line_stream(spark, f"{landing}/*"), ckpt).awaitTermination()
+    # The table is current between the batches.
+    assert {r.adj_close for r in ingest.quote_table().collect()} == {10.0, 11.0, 3.0}
     _land(lines, landing + "2", [["20211019/q_r1.csv"], ["20211018/late.csv"]])
     import os
 
     for name in sorted(os.listdir(landing + "2")):
         os.rename(f"{landing}2/{name}", f"{landing}/z-{name}")
-    QuoteFileIngest(spark, state).start(quote_line_stream(spark, f"{landing}/*"), ckpt).awaitTermination()
+    QuoteFileIngest(quotes, state).start(quote_line_stream(spark, f"{landing}/*"), ckpt).awaitTermination()
     # Replaying the last micro-batch changes nothing.
     batch = spark.read.parquet(f"{landing}/z-batch-0001")
     ingest.process_batch(batch, 3)
-    got = ingest.quote_table(quotes)
+    got = ingest.quote_table()
     expected = apply_winners(quotes, latest_per_key(valid_quotes(classify_lines(lines))))
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()])
     by_key = {(r["ticker"], r["date"]): r["adj_close"] for r in got.collect()}
