@@ -3,9 +3,14 @@
 Addresses, card numbers and phone numbers in a strict format are always found.  A
 second, loose search proposes every number or address that might be one, overlaps
 included.  Boosted decision trees score the proposals by their format and the words
-before them.  They learn at run time which formats and contexts go with strict
-matches, from counts over all documents, and the least score for a redaction is the
-one that keeps the wanted precision.  Texts are handled by Spark functions alone.
+before them.
+
+No labels exist for the loose formats, so the strict matches of all documents supply
+them: each is written anew in the other ways people write contacts, and in the ways
+they write amounts, dates and order numbers.  Numbers in the documents that look like
+a card or a network address but fail its check are further counter-examples.  The
+least score for a redaction keeps the wanted precision on matches that the trees were
+not fitted to.  Texts are handled by Spark functions alone.
 """
 
 from __future__ import annotations
@@ -29,13 +34,34 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 # Loose formats: any number of 7 digits or more that stands alone, any spelled-out address.
 LOOSE_NUMBER = r"(?<![A-Za-z0-9])\+?\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![A-Za-z0-9])"
 LOOSE_ADDRESS = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]++)++"
+# Words shortly before a number that name a contact, and words that name something else.
 CUES = r"(?i)(phone|tel|call|fax|mobile|cell|card|visa|account|iban|mail|contact|write|address|server|host|\bip)[^\n]{0,12}$"
+OTHER_CUES = r"(?i)\b(order|invoice|ticket|item|part|serial|version|isbn|ref|reference|id|year|date|since|total)\b[^\n]{0,12}$"
+# Dates, spans of years and book numbers.
+KNOWN_NUMBER = r"^(?:(?:19|20)[0-9]{2}(?![0-9])|[0-9]{1,2}[\x20./-][0-9]{1,2}[\x20./-](?:19|20)[0-9]{2}|97[89](?:-|[0-9]{10}$))"
+AMOUNT = r"^[0-9]{1,3}(?:[\x20.][0-9]{3})+$"
 # Characters before a proposal that the trees may look at.
 CONTEXT = 24
 
 # What the trees may ask about a proposal, in this order.
-FEATURES = ("address", "long", "very_long", "grouped", "brackets", "dots", "cue", "spaced", "checksum")
+FEATURES = ("address", "long", "very_long", "grouped", "brackets", "dots", "cue", "other_cue", "checksum", "known", "amount", "sentence_end")
 LEAST_PRECISION = 0.95
+# One strict match in so many sets the least score; the trees are fitted to the others.
+CALIBRATION_SHARE = 4
+
+# Ways to write the last ten digits of a phone number, and whether each is a contact without any word that says so.
+PHONE_FORMS = (
+    ("($1$2$3) $4$5$6-$7$8$9$10", True),
+    ("$1$2$3-$4$5$6-$7$8$9$10", True),
+    ("$1$2$3.$4$5$6.$7$8$9$10", True),
+    ("0$1$2 $3$4$5$6 $7$8$9$10", True),
+    ("$1$2$3$4$5$6$7$8$9$10", False),
+    ("$1$2$3$4$5$6$7$8", False),
+    ("$1 $2$3$4 $5$6$7 $8$9$10", False),
+    ("$1$2.$3$4$5.$6$7$8", False),
+)
+# Dates, spans of years and book numbers with some of its digits: never a contact.
+NUMBER_FORMS = ("20$1$2-0$3-1$4", "20$1$2-0$3-1$4 1$5", "1$1.1$2.20$3$4", "19$1$2-20$3$4", "978-$1-$2$3-$4$5$6$7$8$9-$10")
 
 
 def digits(value: Column) -> Column:
@@ -61,25 +87,36 @@ def strict_spans(text: Column) -> Column:
     return F.array_sort(found.cast(LABELLED))
 
 
+def answers(before: Column, value: Column, address: Column) -> Column:
+    """Bits of a number or address and the text before it: bit ``i`` answers ``FEATURES[i]``."""
+    n = F.length(digits(value))
+    asked = (
+        address,
+        n >= 10,
+        n >= 14,
+        value.rlike(r"[0-9][\x20-][0-9]"),
+        value.rlike(r"[()\[]"),
+        value.rlike(r"[0-9]\.[0-9]"),
+        before.rlike(CUES),
+        before.rlike(OTHER_CUES),
+        F.when(~address & n.between(14, 19), luhn(digits(value))).otherwise(False),
+        value.rlike(KNOWN_NUMBER),
+        value.rlike(AMOUNT),
+        value.rlike(r"[.]\x20"),
+    )
+    return sum((F.when(a, 1 << i).otherwise(0) for i, a in enumerate(asked)), F.lit(0))
+
+
+def text_before(text: Column, span: Column) -> Column:
+    return F.substr(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
+
+
 def proposals(text: Column) -> Column:
     """Loose matches as ``(start, end, value, bits)``, where bit ``i`` answers ``FEATURES[i]``."""
 
     def described(s: Column, address: bool) -> Column:
-        value, n = s["value"], F.length(digits(s["value"]))
-        before = F.substr(text, F.greatest(s["start"] - CONTEXT, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT)))
-        answers = (
-            F.lit(address),
-            n >= 10,
-            n >= 14,
-            value.rlike(r"[0-9][\x20-][0-9]"),
-            value.rlike(r"[()\[]"),
-            value.rlike(r"[0-9]\.[0-9]"),
-            before.rlike(CUES),
-            before.rlike(r"(^|\s)$"),
-            F.lit(False) if address else F.when(n.between(14, 19), luhn(digits(value))).otherwise(False),
-        )
-        bits = sum((F.when(a, 1 << i).otherwise(0) for i, a in enumerate(answers)), F.lit(0))
-        return F.struct(s["start"].alias("start"), s["end"].alias("end"), value.alias("value"), bits.alias("bits"))
+        bits = answers(text_before(text, s), s["value"], F.lit(address))
+        return F.struct(s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"), bits.alias("bits"))
 
     return F.concat(
         F.transform(matches(text, LOOSE_ADDRESS), lambda s: described(s, True)),
@@ -87,6 +124,34 @@ def proposals(text: Column) -> Column:
     )
 
 
+def rewritten(kind: Column, value: Column) -> Column:
+    """A strict match in other spellings, as ``(value, address, alone, cued)``.
+
+    ``alone`` says whether the spelling is personal data by itself, ``cued`` whether it
+    is after a word that names a contact.
+    """
+
+    def form(value: Column, address: bool, alone: bool, cued: bool) -> Column:
+        return F.struct(value.alias("value"), F.lit(address).alias("address"), F.lit(alone).alias("alone"), F.lit(cued).alias("cued"))
+
+    ten = r"^.*(.)(.)(.)(.)(.)(.)(.)(.)(.)(.)$"
+    respelled = lambda to: F.regexp_replace(digits(value), ten, to)
+    phones = [form(respelled(to), False, alone, True) for to, alone in PHONE_FORMS] + [form(respelled(to), False, False, False) for to in NUMBER_FORMS]
+    name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    addresses = [
+        form(F.concat(name, F.lit(" (at) "), F.replace(host, F.lit("."), F.lit(" (dot) "))), True, True, True),
+        form(F.concat(name, F.lit("[at]"), host), True, True, True),
+        form(F.concat(name, F.lit(" @ "), host), True, True, True),
+        form(F.concat(name, F.lit(" @ "), F.replace(host, F.lit("."), F.lit(". "))), True, False, False),
+    ]
+    number = digits(value)
+    # Another last digit breaks the checksum.
+    broken = F.concat(F.substr(number, F.lit(1), F.length(number) - 1), ((F.right(number, F.lit(1)).cast("int") + 1) % 10).cast("string"))
+    fours = lambda v: F.regexp_replace(v, "(.{4})(?=.)", "$1.")
+    cards = [form(fours(number), False, True, True), form(broken, False, False, False), form(fours(broken), False, False, False)]
+    return F.when(kind == "phone", F.array(*phones)).when(kind == "email", F.array(*addresses)).when(kind == "card", F.array(*cards))
+
+
 @dataclass
 class Tree:
     """Two questions deep: the leaf for (first, second) answers."""
@@ -110,8 +175,8 @@ class BoostedTrees:
     def score(self, bits: int) -> float:
         return self.base + sum(t.leaf(bits) for t in self.trees)
 
-    def fit(self, cells: dict[int, tuple[int, int]], rounds: int = 40, rate: float = 0.3, precision: float = LEAST_PRECISION) -> BoostedTrees:
-        """``cells``: for each combination the number of proposals and of those that are strict matches."""
+    def fit(self, cells: dict[int, tuple[int, int]], rounds: int = 40, rate: float = 0.3) -> BoostedTrees:
+        """``cells``: for each combination the number of examples and of those that are personal data."""
         for _ in range(rounds if cells else 0):
             chance = {b: 1 / (1 + math.exp(-self.score(b))) for b in cells}
             best = None
@@ -126,11 +191,14 @@ class BoostedTrees:
                     if best is None or gain > best[0]:
                         best = gain, Tree(first, second, [rate * max(-4.0, min(4.0, s / c)) for s, c in zip(slope, curve)])
             self.trees.append(best[1])
-        # The lowest score above which strict matches make up the wanted share of proposals.
+        return self
+
+    def calibrate(self, cells: dict[int, tuple[int, int]], precision: float = LEAST_PRECISION) -> BoostedTrees:
+        """Set the lowest score at which, and above which, personal data make up the wanted share of the examples in ``cells``."""
         n = hits = 0
         for score, size, good in sorted(((self.score(b), *c) for b, c in cells.items()), reverse=True):
             n, hits = n + size, hits + good
-            if hits >= precision * n:
+            if hits >= precision * n and good >= precision * size:
                 self.threshold = score
         return self
 
@@ -151,17 +219,49 @@ def overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def examples(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """Labelled examples ``(value, bits, hit)`` for the trees, made from the strict matches and failed checks of all documents.
+
+    Each strict match appears in every spelling of ``rewritten``, after its own words, after
+    a word that names a contact and after one that names something else.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = documents.filter(text.rlike("[0-9@]")).select(text.alias("body")).select("body", strict_spans(F.col("body")).alias("strict"))
+
+    def source(kind: Column, value: Column, before: Column, bits: Column) -> Column:
+        return F.struct(kind.alias("kind"), value.alias("value"), before.alias("before"), bits.cast("int").alias("bits"))
+
+    def failed(p: Column) -> Column:
+        checked = p["value"].rlike(r"^[0-9]+(?:\.[0-9]+){3}$") | F.length(digits(p["value"])).between(14, 19)
+        return checked & ~F.exists("strict", lambda s: overlaps(s, p))
+
+    body = F.col("body")
+    found = F.transform("strict", lambda s: source(s["kind"], F.substr(body, s["start"] + 1, s["end"] - s["start"]), text_before(body, s), F.lit(None)))
+    wrong = F.transform(F.filter(proposals(body), failed), lambda p: source(F.lit("failed"), p["value"], F.lit(""), p["bits"]))
+    sources = rows.select(F.explode(F.concat(found, wrong)).alias("s")).select("s.*")
+
+    def example(before: Column, x: Column) -> Column:
+        hit = F.when(before.rlike(OTHER_CUES), False).when(before.rlike(CUES), x["cued"]).otherwise(x["alone"])
+        return F.struct(answers(before, x["value"], x["address"]).alias("bits"), hit.cast("int").alias("hit"))
+
+    spelled = F.transform(
+        F.array("before", F.lit("call "), F.lit("order ")), lambda before: F.transform(rewritten(F.col("kind"), F.col("value")), lambda x: example(before, x))
+    )
+    own = F.array(F.struct(F.col("bits"), F.lit(0).alias("hit")))
+    return sources.select("value", F.explode(F.when(F.col("kind") == "failed", own).otherwise(F.flatten(spelled))).alias("x")).select("value", "x.*")
+
+
 def learn_formats(documents: DataFrame, text_col: str = "text") -> BoostedTrees:
-    """Fit the trees to the proposals of all documents; a proposal that overlaps a strict match is a positive example.
+    """Fit the trees to ``examples`` of all documents, and set their threshold on a quarter of the matches kept apart.
 
     Spark counts the examples per combination of answers, so the driver receives
-    ``2 ** len(FEATURES)`` rows at most, whatever the number of documents.
+    ``2 * 2 ** len(FEATURES)`` rows at most, whatever the number of documents.
+    Documents without any strict match give no examples; then no proposal is accepted.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = documents.filter(text.rlike("[0-9@]|[(\\[]at[)\\]]")).select(strict_spans(text).alias("strict"), proposals(text).alias("loose"))
-    judged = rows.select(F.explode(F.transform("loose", lambda p: F.struct(p["bits"], F.exists("strict", lambda s: overlaps(s, p)).cast("int").alias("hit")))).alias("x"))
-    cells = judged.groupBy("x.bits").agg(F.count("*").alias("n"), F.sum("x.hit").alias("hits")).collect()
-    return BoostedTrees().fit({r.bits: (r.n, r.hits) for r in sorted(cells)})
+    apart = F.pmod(F.xxhash64("value"), F.lit(CALIBRATION_SHARE)) == 0
+    counts = examples(documents, text_col).groupBy(apart.alias("apart"), "bits").agg(F.count("*").alias("n"), F.sum("hit").alias("hits")).collect()
+    fitted, kept = ({r.bits: (r.n, r.hits) for r in sorted(counts) if r.apart == side} for side in (False, True))
+    return BoostedTrees().fit(fitted).calibrate(kept)
 
 
 def find_personal_data(documents: DataFrame, trees: BoostedTrees, text_col: str = "text") -> DataFrame:
