@@ -1,7 +1,8 @@
 """Running series per symbol: wealth, drawdown and relative performance.
 
 Each is a running window over one symbol's dates; the partitions are the
-symbols, whose series the dense grid bounds by the session days.
+symbols, whose series the dense grid bounds by the session days.  Wealth and
+drawdown can also run in blocks of time, for series too long for one task.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eodlake.operators.long_series import running_value
 from eodlake.operators.stats import benchmark_pairs
 
 
@@ -16,18 +18,28 @@ def _running(keys: list[str]):
     return Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
 
 
-def cumulative_series(returns: DataFrame, keys=("symbol",)) -> DataFrame:
-    """Running compounded wealth; NULL returns count as 0 so wealth carries forward."""
+def cumulative_series(returns: DataFrame, keys=("symbol",), block: str | None = None) -> DataFrame:
+    """Running compounded wealth; NULL returns count as 0 so wealth carries forward.
+
+    With ``block``, such as ``year``, each series is cut into blocks of that length.
+    """
     keys = list(keys)
-    wealth = F.product(F.lit(1.0) + F.coalesce(F.col("ret"), F.lit(0.0))).over(_running(keys))
+    growth = F.lit(1.0) + F.coalesce(F.col("ret"), F.lit(0.0))
+    if block:
+        run = running_value(returns.select(*keys, "date", "ret"), "wealth", "product", growth, "date", block, keys)
+        return run.select(*keys, "date", "wealth", (F.col("wealth") - 1).alias("cum_return"))
+    wealth = F.product(growth).over(_running(keys))
     return returns.select(*keys, "date", wealth.alias("wealth")).withColumn(
         "cum_return", F.col("wealth") - 1
     )
 
 
-def drawdown_series(wealth: DataFrame, keys=("symbol",)) -> DataFrame:
-    """Drawdown from the running peak, the peak floored at the starting wealth 1."""
+def drawdown_series(wealth: DataFrame, keys=("symbol",), block: str | None = None) -> DataFrame:
+    """Drawdown from the running peak, the peak floored at the starting wealth 1; ``block`` as in ``cumulative_series``."""
     keys = list(keys)
+    if block:
+        run = running_value(wealth.select(*keys, "date", "wealth"), "peak", "max", F.col("wealth"), "date", block, keys)
+        return run.select(*keys, "date", (F.col("wealth") / F.greatest(F.lit(1.0), F.col("peak")) - 1).alias("drawdown"))
     peak = F.greatest(F.lit(1.0), F.max("wealth").over(_running(keys)))
     return wealth.select(*keys, "date", (F.col("wealth") / peak - 1).alias("drawdown"))
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from eodlake.operators.long_series import running_value
 from eodlake.operators.prices import without_symbols
 from eodlake.operators.quotes import apply_winners, latest_per_key
 from eodlake.plans.database_path import WINDOW_START, DatabasePath
@@ -64,6 +66,17 @@ def infer_file_types(spark: SparkSession, base: str, root: str | None = None) ->
     return infer_types(split)
 
 
+def late_quotes(spark: SparkSession, base: str, block: str = "minute") -> DataFrame:
+    """Valid vendor lines whose quote is older than the newest one landed by then, and by how many days.
+
+    It shows how late quotes arrive, to choose the watermark of a stream.  All lines form one
+    series by landing time, which runs in blocks.  Lines without a landing time are left out.
+    """
+    lines = valid_quotes(classify_lines(MarketTables(spark, base).quote_lines())).where("landed_at IS NOT NULL")
+    seen = running_value(lines.select("file_name", "line_no", "landed_at", "ticker", "date"), "newest_date", "max", F.col("date"), "landed_at", block)
+    return seen.where("newest_date > date").withColumn("days_late", F.date_diff("newest_date", "date"))
+
+
 # -- the same results restated in DuckDB SQL, for tests -------------------
 
 CLASSIFIED_LINES_CTE = r"""
@@ -113,6 +126,12 @@ QUARANTINED_QUOTE_LINES_SQL = (
     "WITH" + CLASSIFIED_LINES_CTE + " SELECT file_name, line_no, line, reason FROM c WHERE NOT skipped AND reason IS NOT NULL"
 )
 
+LATE_QUOTES_SQL = (
+    "WITH" + CLASSIFIED_LINES_CTE + """,
+s AS (SELECT file_name, line_no, landed_at, ticker, date, max(date) OVER (ORDER BY landed_at) AS newest_date FROM v WHERE landed_at IS NOT NULL)
+SELECT *, CAST(newest_date - date AS INTEGER) AS days_late FROM s WHERE newest_date > date"""
+)
+
 LOAD_QUOTE_FILES_SQL = (
     "WITH" + CLASSIFIED_LINES_CTE + """,
 w AS (

@@ -8,6 +8,7 @@ from tests.oracle import compare
 CASES = [
     (ql.parse_quote_lines, ql.PARSE_QUOTE_LINES_SQL),
     (ql.quarantined_quote_lines, ql.QUARANTINED_QUOTE_LINES_SQL),
+    (ql.late_quotes, ql.LATE_QUOTES_SQL),
     (ql.load_quote_files, ql.LOAD_QUOTE_FILES_SQL),
     (ql.refresh_returns_from_files, ql.REFRESH_RETURNS_SQL),
 ]
