@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eodlake.llm.textarrays import ALPHANUMERIC, lists, text_blocks, words
+from eodlake.llm.textarrays import ALPHANUMERIC, lists, mix, text_blocks, words
 from eodlake.sources.tables import read_table
 
 WINDOW = 13
@@ -29,7 +29,10 @@ SAMPLE_EVERY = 4
 
 
 class PhraseBook:
-    """The distinct phrases of some benchmark items, as numbers from 1 on."""
+    """The distinct phrases of some benchmark items, as places in one array of word numbers (from 1 on).
+
+    Phrases are told apart by hashes of 64 bits.  A phrase takes about 20 bytes, however long it is.
+    """
 
     def __init__(self, item_ids: list[str | None], texts: list[str | None], window: int):
         rows, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
@@ -39,19 +42,32 @@ class PhraseBook:
             hashes.append(h)
         row, h = np.concatenate(rows), np.concatenate(hashes)
         self.vocabulary = np.unique(h)
-        number = np.searchsorted(self.vocabulary, h) + 1
-        phrases: dict[tuple[int, ...], set[str]] = {}
-        bounds = np.searchsorted(row, np.arange(len(texts) + 1))
-        for item, a, b in zip(item_ids, bounds[:-1], bounds[1:]):
-            for i in range(a, max(b - window, a) + 1 if b > a else a):
-                found = phrases.setdefault(tuple(number[i : min(i + window, b)].tolist()), set())
-                if item is not None:
-                    found.add(item)
-        self.items = [sorted(x) for x in phrases.values()]
-        self.length = np.array([len(p) for p in phrases], np.int64)
-        self.symbols = np.zeros((len(phrases), window), np.int64)  # aligned to the right
-        for k, p in enumerate(phrases):
-            self.symbols[k, window - len(p) :] = p
+        self.number = (np.searchsorted(self.vocabulary, h) + 1).astype(np.int32)
+
+        n_words = np.bincount(row, minlength=len(texts))
+        windows = np.where(n_words > 0, np.maximum(n_words - window, 0) + 1, 0)
+        item = np.repeat(np.arange(len(texts)), windows)
+        begin = np.arange(len(item)) + np.repeat(np.cumsum(n_words) - n_words - np.cumsum(windows) + windows, windows)
+        length = np.minimum(n_words, window)[item]
+        code = mix(length.astype(np.uint64))
+        for k in range(window):
+            inside = np.flatnonzero(length > k)
+            code[inside] = mix(code[inside] + self.number[begin[inside] + k].astype(np.uint64))
+        _, chosen, phrase = np.unique(code, return_index=True, return_inverse=True)
+        self.begin, self.length = begin[chosen].astype(np.int32), length[chosen].astype(np.int32)
+
+        # The items of phrase p are item_ids[item[item_at[p] : item_at[p + 1]]].
+        self.item_ids = sorted({x for x in item_ids if x is not None})
+        place = {x: k for k, x in enumerate(self.item_ids)}
+        named = np.array([place.get(x, -1) for x in item_ids], np.int64)[item]
+        pairs = np.unique((phrase * len(place) + named)[named >= 0])
+        self.item = (pairs % max(len(place), 1)).astype(np.int32)
+        self.item_at = np.searchsorted(pairs, np.arange(len(chosen) + 1) * len(place)).astype(np.int32)
+
+    def items_with(self, phrases: np.ndarray) -> list[str]:
+        """Sorted ids of the items that have one of the phrases."""
+        found = [self.item[self.item_at[p] : self.item_at[p + 1]] for p in np.unique(phrases)]
+        return [self.item_ids[k] for k in np.unique(np.concatenate(found))] if found else []
 
     def numbers(self, word: np.ndarray) -> np.ndarray:
         """The number of each word, 0 for words that no phrase has."""
@@ -117,19 +133,18 @@ class FMIndex:
             start = np.where(one, zeros + ones[start], start - ones[start])
         return self.before[symbol] + at - start
 
-    def find(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(phrase, text position)`` of every occurrence; phrases are rows aligned to the right, filled with 0."""
-        low, high = np.zeros(len(phrases), np.int64), np.full(len(phrases), self.before[-1])
-        live = np.arange(len(phrases))
-        for column in reversed(range(phrases.shape[1])):
-            symbol = phrases[live, column]
-            go = live[symbol > 0]
-            symbol = symbol[symbol > 0]
-            low[go] = self.before[symbol] + self.rank(symbol, low[go])
-            high[go] = self.before[symbol] + self.rank(symbol, high[go])
-            live = go[low[go] < high[go]]
+    def find(self, number: np.ndarray, begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``(phrase, text position)`` of every occurrence; phrase ``p`` is the ``length[p]`` numbers from ``begin[p]`` on."""
+        low, high = np.zeros(len(begin), np.int64), np.full(len(begin), self.before[-1])
+        live = np.arange(len(begin))
+        for done in range(int(length.max(initial=0))):
+            live = live[length[live] > done]
+            symbol = number[begin[live] + length[live] - 1 - done].astype(np.int64)
+            low[live] = self.before[symbol] + self.rank(symbol, low[live])
+            high[live] = self.before[symbol] + self.rank(symbol, high[live])
+            live = live[low[live] < high[live]]
         count = np.maximum(high - low, 0)
-        phrase = np.repeat(np.arange(len(phrases)), count)
+        phrase = np.repeat(np.arange(len(begin)), count)
         row = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + low[phrase]
         position, walked = np.zeros(len(row), np.int64), 0
         open_ = np.arange(len(row))
@@ -170,7 +185,7 @@ def _search(texts: pa.Array, book: PhraseBook) -> tuple[np.ndarray, np.ndarray,
         nothing = np.zeros(0, np.int64)
         return n_words, nothing, nothing, nothing, nothing
     rows, at = np.concatenate(rows), np.concatenate(at)
-    phrase, position = FMIndex(np.concatenate(text), len(book.vocabulary)).find(book.symbols)
+    phrase, position = FMIndex(np.concatenate(text), len(book.vocabulary)).find(book.number, book.begin, book.length)
     start = at[position]
     return n_words, rows[position], start, start + book.length[phrase], phrase
 
@@ -190,10 +205,7 @@ def _hits(batches: Iterator[pa.RecordBatch], book: PhraseBook) -> Iterator[pa.Re
             [pa.array(start[begins], pa.int32()), pa.array((reach - key)[ends], pa.int32())], names=["start", "end"]
         )
         bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
-        items = [
-            sorted({x for p in np.unique(phrase[a:b]).tolist() for x in book.items[p]}) if b > a else []
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())
-        ]
+        items = [book.items_with(phrase[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(0),

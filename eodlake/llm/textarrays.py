@@ -95,7 +95,7 @@ def shingles(row: np.ndarray, word: np.ndarray, rows: int, width: int) -> tuple[
     last = np.cumsum(n)
     factor = powers(BASE, width + 1)
     h = np.zeros(len(word), np.uint64)
-    for i in range(width):
+    for i in range(min(width, len(word))):
         part = word[i:] * factor[i]
         if 0 < i:
             part = np.where(row[i:] == row[: len(row) - i], part, np.uint64(0))

@@ -27,6 +27,9 @@ def tables(spark, tmp_path):
         (4, " ".join(story(3)) + " password=hunter2x9 ends", "en", "a", 1),
         (5, " ".join(story(4)), "de", None, None),
         (5, " ".join(story(4)), "de", None, None),
+        (5, " ".join(story(5)), "de", None, None),
+        (4, "Again: " + passage, "en", "a", 1),
+        (None, " ".join(copied), "en", "a", 1),
         (6, None, "en", "a", 0),
         (7, "", "en", "a", 0),
         (8, "12 34", "en", "a", 5),
@@ -40,7 +43,9 @@ def tables(spark, tmp_path):
 def test_whole_pipeline(spark, tables):
     found = decode_texts(corpus_pipeline.run(spark, tables), load_pieces())
     got = {r.doc_id: r for r in found.collect()}
-    assert sorted(r.doc_id for r in found.collect()) == [1, 4, 5]
+    # Both texts with id 5 stay; the quoted passage that shares id 4 goes alone.
+    assert sorted(r.doc_id or 0 for r in found.collect()) == [0, 1, 4, 5, 5]
+    assert got[None].text == "no id here"
     assert got[4].text == " ".join(story(3)) + " [SECRET] ends"
     assert got[4].n_chars == len(got[4].text) and got[1].n_chars == 1 and got[5].n_chars is None
     assert all(r.decoded == r.text for r in got.values())

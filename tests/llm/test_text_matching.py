@@ -1,11 +1,15 @@
 """Near duplicates, benchmark passages and repeated strings against brute force."""
 
+import random
+
+import numpy as np
 import pytest
 
-from eodlake.llm.contamination import find_benchmark_passages, judge_contamination
+from eodlake.llm.contamination import PhraseBook, find_benchmark_passages, judge_contamination
 from eodlake.llm.sentence_dedup import remove_repeated_passages
 from eodlake.llm.shingle_join import near_duplicates
 from eodlake.llm.suffix_dedup import front_code, merge_runs, remove_repeated_strings, shared_prefix
+from eodlake.llm.textarrays import ALPHANUMERIC, words
 from tests.llm.brute import LETTER_WORDS, ODD_TEXTS, SPACE_WORDS, documents, lower, near_copies
 
 
@@ -108,3 +112,23 @@ def test_empty_tables(spark):
     for result in (near_duplicates(none), find_benchmark_passages(none, benchmark), remove_repeated_strings(none), remove_repeated_passages(none)):
         assert result.count() == 0
     assert find_benchmark_passages(documents(spark, ODD_TEXTS), benchmark).filter("size(spans) > 0").count() == 0
+
+
+def test_tables_with_fewer_words_than_a_shingle(spark):
+    for n in (1, 3, 4):
+        docs = documents(spark, [" ".join("abcdef"[:n])], partitions=1)
+        assert [(r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()] == [(1, 0)]
+
+
+def test_phrase_table_against_plain_sets():
+    rng = random.Random(8)
+    items = [(rng.choice(["a", "b", "ab", None]), " ".join(rng.choice("xyz") for _ in range(rng.choice([0, 1, 2, 5, 9])))) for _ in range(60)]
+    book = PhraseBook([i for i, _ in items], [t for _, t in items], 4)
+    expected = {}
+    for item, text in items:
+        w = text.split()
+        for k in range(max(len(w) - 4, 0) + 1 if w else 0):
+            expected.setdefault(tuple(w[k : k + 4]), set()).update({item} - {None})
+    word = {int(book.numbers(words(np.frombuffer(c.encode(), np.uint8), np.array([0, 1]), ALPHANUMERIC)[1])[0]): c for c in "xyz"}
+    got = {tuple(word[k] for k in book.number[b : b + n].tolist()): set(book.items_with(np.array([p]))) for p, (b, n) in enumerate(zip(book.begin, book.length))}
+    assert got == expected
