@@ -32,19 +32,27 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates (five-word shingles, 80 per cent).
 
-    Of rows that repeat an id one stays.  Rows without an id cannot be named in a group and go.
+    Rows are told apart by a number of their own, stored with them, so missing or repeated
+    ids lose no text.  A row without an id stays only if no row of its group has one.
+    Texts without any word are in no group and stay.
     """
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
+    rows = write_snapshot(numbered, run_folder(spark, "near_duplicates"), "rows")
+    groups = near_duplicates(rows.select("row", "doc.text"), id_col="row")
+    ids = rows.select("row", F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id")
+    first = groups.join(ids, "row").groupBy("component_id").agg(F.min(F.struct("unnamed", "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents of which at least one word in twenty lies in a benchmark passage.
 
-    Only the ids of these travel to the join; rows without an id stay.
+    Only hashes of their ids and texts travel to the join, so rows that share an id are judged apart.
     """
-    judged = judge_contamination(find_benchmark_passages(docs, read_table(spark, tables, "benchmark")))
-    return docs.join(judged.filter("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    found = find_benchmark_passages(docs.select(key.alias("key"), "text"), read_table(spark, tables, "benchmark"), id_col="key")
+    bad = judge_contamination(found).filter("contaminated").select("key")
+    return docs.join(bad, key == bad["key"], "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
