@@ -22,13 +22,16 @@ from eodlake.sources import snapshots
 LINE_SCHEMA = "file_name string, line_no int, line string, landed_at timestamp"
 
 
-def quote_line_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed quote-file lines (Parquet files in ``landing``) as a stream."""
-    return (
-        spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def quote_line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Landed quote-file lines (Parquet files in ``landing``) as a stream.
+
+    A micro-batch takes ``files_per_batch`` files.  Without a number it takes all that have landed since the last
+    one, so a backlog of many files costs one update of the stored tables, not one per file.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 class QuoteFileIngest:

@@ -29,13 +29,16 @@ QUOTE_ROW_SCHEMA = (
 )
 
 
-def quote_row_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Quote rows (Parquet files in ``landing``) as a stream."""
-    return (
-        spark.readStream.schema(QUOTE_ROW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def quote_row_stream(spark: SparkSession, landing: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Quote rows (Parquet files in ``landing``) as a stream.
+
+    A micro-batch takes ``files_per_batch`` files.  Without a number it takes all that have landed since the last
+    one, so a backlog of many files costs one update of the stored tables, not one per file.
+    """
+    reader = spark.readStream.schema(QUOTE_ROW_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _pairs(cur: DataFrame, prev: DataFrame, cal: DataFrame) -> DataFrame:

@@ -108,3 +108,13 @@ def test_return_stream_late_and_repeated_rows(spark, tmp_path):
         ("B", d(2021, 3, 3), None),
     ])
     assert got == expected
+
+
+def test_all_landed_files_can_make_one_micro_batch(spark, tmp_path):
+    rows = [("A", dt.date(2021, 3, day), 1.0, 1.0, 1.0, 1.0, float(day), 1.0, TS(2021, 3, 9)) for day in (1, 2, 3, 4)]
+    spark.createDataFrame(rows, QUOTE_ROW_SCHEMA).repartition(4).write.parquet(f"{tmp_path}/landing/batch-0000")
+    for name, stream in [("rows", quote_row_stream), ("lines", quote_line_stream)]:
+        batches = []
+        w = stream(spark, f"{tmp_path}/landing/*", None).writeStream.foreachBatch(lambda df, k: batches.append(k))
+        w.option("checkpointLocation", f"{tmp_path}/{name}").trigger(availableNow=True).start().awaitTermination()
+        assert batches == [0]
