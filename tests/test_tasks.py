@@ -33,6 +33,21 @@ def test_months_of_windows_are_not_broadcast(spark):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_windows_are_dealt_out_before_they_become_months(spark):
+    quotes = spark.createDataFrame([("A", DAY, 1.0)], "ticker string, date date, adj_close double")
+    cal = spark.createDataFrame([(DAY, 1, 1)], "date date, trading int, n_trading int")
+    window = spark.createDataFrame(
+        [(DAY, DAY, "A", DAY, 1, 1, 1, 1), (DAY, DAY, "B", DAY, 1, 1, 1, 1)],
+        "start_date date, end_date date, symbol string, lo_date date, lo_idx int, hi_idx int, n_days int, ret_from int",
+    )
+    panel = ops.window_panels(quotes, quotes.withColumnRenamed("ticker", "symbol").limit(0), cal, window, DAY, DAY)
+    plan = panel._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    months = next(k for k, line in enumerate(plan) if "Generate explode(sequence" in line and "_m#" in line)
+    depth = len(plan[months]) - len(plan[months].lstrip(" :+-"))
+    below = [line for line in plan[months + 1:] if len(line) - len(line.lstrip(" :+-")) > depth]
+    assert any("RepartitionByExpression" in line for line in below)
+
+
 def test_blocks_of_peers_grow_with_the_series():
     assert comoments.peer_blocks(1290) == 1290 // comoments.SERIES_BLOCK + 1
     assert comoments.peer_blocks(77_000) < 40
