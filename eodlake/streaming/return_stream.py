@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eodlake.functions.columns import nan_to_null, safe_ratio_minus_one
+from eodlake.operators.joins import MAX_BROADCAST_KEYS
 from eodlake.sources import snapshots
 
 QUOTE_ROW_SCHEMA = (
@@ -57,22 +58,28 @@ class DailyReturnStream:
         self.cal = cal
         self.root = root
 
+    def _near(self, seen: DataFrame, rows: DataFrame) -> DataFrame:
+        """The earlier rows that can meet ``rows``: same ticker, from the trading day before its first date to the day after its last.
+
+        So a few re-sent histories do not bring back the history of every ticker.  The list of tickers is broadcast
+        while it is short.
+        """
+        links = self.cal.select("date", F.col("prev_trading_day").alias("before"))
+        # Several days can follow one trading day: a weekend and the Monday after it.
+        after = links.groupBy(F.col("before").alias("date")).agg(F.max("date").alias("after"))
+        dated = rows.select("ticker", "date").join(F.broadcast(links), "date", "left").join(F.broadcast(after), "date", "left")
+        spans = dated.groupBy("ticker").agg(
+            F.min(F.least("date", "before")).alias("first"), F.max(F.greatest("date", "after")).alias("last")
+        )
+        few = spans.count() <= MAX_BROADCAST_KEYS
+        return seen.join(F.broadcast(spans) if few else spans, "ticker").where(F.col("date").between(F.col("first"), F.col("last"))).drop("first", "last")
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         rows = batch.select("ticker", "date", nan_to_null("adj_close").alias("adj_close")).distinct()
         seen = snapshots.read_versions(self.spark, self.root, "rows", below=version)
         if seen is not None:
-            # Only earlier rows on the batch's dates, on their previous trading
-            # days, or on the days after them can meet the batch; the date
-            # lists are bounded by the calendar, so they are broadcast.
-            dates = rows.select("date").distinct()
-            links = self.cal.select("date", "prev_trading_day")
-            prev_days = links.join(F.broadcast(dates), "date").select(F.col("prev_trading_day").alias("date"))
-            next_days = links.join(
-                F.broadcast(dates.select(F.col("date").alias("prev_trading_day"))), "prev_trading_day"
-            ).select("date")
-            near = dates.unionByName(prev_days).unionByName(next_days).distinct()
-            seen = seen.join(F.broadcast(near), "date", "left_semi")
+            seen = self._near(seen, rows)
             same = (
                 (rows["ticker"] == seen["ticker"])
                 & (rows["date"] == seen["date"])

@@ -118,3 +118,18 @@ def test_all_landed_files_can_make_one_micro_batch(spark, tmp_path):
         w = stream(spark, f"{tmp_path}/landing/*", None).writeStream.foreachBatch(lambda df, k: batches.append(k))
         w.option("checkpointLocation", f"{tmp_path}/{name}").trigger(availableNow=True).start().awaitTermination()
         assert batches == [0]
+
+
+def test_return_stream_reads_back_only_what_new_rows_can_meet(spark, tmp_path):
+    cal = trading_calendar(spark.createDataFrame([], "holiday_date date, name string, closure string"), "2021-01-01", "2021-12-31")
+    d = dt.date
+    seen = spark.createDataFrame(
+        [(t, day, 1.0) for t in "ABC" for day in (d(2021, 3, 3), d(2021, 3, 4), d(2021, 3, 5), d(2021, 3, 8), d(2021, 3, 9))],
+        "ticker string, date date, adj_close double",
+    )
+    # A has one new Friday, B a whole history and C nothing.
+    new = spark.createDataFrame([("A", d(2021, 3, 5), 2.0), ("B", d(2021, 3, 1), 2.0), ("B", d(2021, 3, 9), 2.0)], seen.schema)
+    near = DailyReturnStream(spark, cal, str(tmp_path))._near(seen, new)
+    assert near.columns == seen.columns
+    days = sorted((r.ticker, r.date.day) for r in near.collect())
+    assert days == [("A", 4), ("A", 5), ("A", 8)] + [("B", k) for k in (3, 4, 5, 8, 9)]
