@@ -20,6 +20,16 @@ def test_price_cells_have_more_tasks_with_more_rows(spark):
     assert cells.rdd.getNumPartitions() == 70
 
 
+def test_prices_are_dealt_out_before_repeated_ones_are_removed(spark):
+    rows = [("A", DAY, 1.0), ("A", DAY, 1.0), ("A", DAY, 3.0), ("B", DAY, None)]
+    prices = spark.createDataFrame(rows, "symbol string, date date, adj_close double")
+    cells = price_cells(prices, ["symbol"], 70 * ROWS_PER_TASK)
+    plan = [line.lstrip(" :+-") for line in cells._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    removal = max(k for k, line in enumerate(plan) if line.startswith("Aggregate"))
+    assert plan[removal + 1].startswith("RepartitionByExpression") and plan[removal + 1].endswith(", 70")
+    assert sorted(map(tuple, cells.collect())) == [("A", DAY, 2.0, 2), ("B", DAY, None, 1)]
+
+
 def test_months_of_windows_are_not_broadcast(spark):
     quotes = spark.createDataFrame([("A", DAY, 1.0)], "ticker string, date date, adj_close double")
     indices = quotes.withColumnRenamed("ticker", "symbol").limit(0)
