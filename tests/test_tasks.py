@@ -30,6 +30,16 @@ def test_prices_are_dealt_out_before_repeated_ones_are_removed(spark):
     assert sorted(map(tuple, cells.collect())) == [("A", DAY, 2.0, 2), ("B", DAY, None, 1)]
 
 
+def test_refits_have_more_tasks_with_more_returns(spark):
+    returns = spark.createDataFrame([(1, "A", 1, 0.1)], "portfolio_id long, symbol string, idx int, ret double")
+    periods = spark.createDataFrame(
+        [(1, DAY, 2, 0.1, "equality", None, None)],
+        "portfolio_id long, period_start date, first_idx int, target double, target_mode string, min_weight double, max_weight double",
+    )
+    weights = ops.refit_weights(returns, periods, 70 * ROWS_PER_TASK)
+    assert weights.rdd.getNumPartitions() == 70
+
+
 def test_months_of_windows_are_not_broadcast(spark):
     quotes = spark.createDataFrame([("A", DAY, 1.0)], "ticker string, date date, adj_close double")
     indices = quotes.withColumnRenamed("ticker", "symbol").limit(0)
