@@ -27,3 +27,4 @@ def test_report_matches_a_plain_count(spark, tmp_path):
         kept = bytes(b for b, g in zip(d, gone) if not g)
         spans = sum(1 for i, g in enumerate(gone) if g and (i == 0 or not gone[i - 1]))
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(d), sum(gone), spans, hashlib.sha256(kept).hexdigest())
+        assert r.text == kept.decode(errors="replace")
